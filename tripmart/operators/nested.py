@@ -20,28 +20,30 @@ from tripmart.functions.naming import check_names, snake_case
 SEPARATOR = "__"
 
 
-def _leaves(dtype: DataType, path: list[str], expr: Column) -> list[tuple[str, Column]]:
+def _leaves(dtype: DataType, path: list[str], expr: Column, keep_lists: bool = False) -> list[tuple[str, Column]]:
     if isinstance(dtype, StructType):
         out = []
         for f in dtype.fields:
-            out.extend(_leaves(f.dataType, [*path, f.name], expr.getField(f.name)))
+            out.extend(_leaves(f.dataType, [*path, f.name], expr.getField(f.name), keep_lists))
         return out
-    if isinstance(dtype, ArrayType):
+    if isinstance(dtype, ArrayType) and not keep_lists:
         return []
     if isinstance(dtype, NullType):
         expr = expr.cast(StringType())
     return [(SEPARATOR.join(snake_case(p) for p in path), expr)]
 
 
-def flatten_structs(df: DataFrame) -> DataFrame:
-    """One column per struct leaf, named by its snake-cased path; lists are left out.
+def flatten_structs(df: DataFrame, keep_lists: bool = False) -> DataFrame:
+    """One column per struct leaf, named by its snake-cased path.
 
-    A NULL struct gives NULL leaves; an always-NULL field without a type becomes text.
+    Lists are left out for their child tables, or with ``keep_lists`` kept as
+    list columns in place. A NULL struct gives NULL leaves; an always-NULL
+    field without a type becomes text.
     """
     cols: list[Column] = []
     names: list[str] = []
     for f in df.schema.fields:
-        for name, expr in _leaves(f.dataType, [f.name], F.col(f"`{f.name}`")):
+        for name, expr in _leaves(f.dataType, [f.name], F.col(f"`{f.name}`"), keep_lists):
             cols.append(expr.alias(name))
             names.append(name)
     check_names(names)

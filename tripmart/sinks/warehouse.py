@@ -48,11 +48,14 @@ def register_external_table(
 ) -> DataFrame:
     """Name Parquet files under ``location`` (matching ``glob``) as a table, copying nothing.
 
-    Files added later that match the pattern appear on the next read.
+    Files added later that match the pattern appear on the next read; folder
+    partitions present at registration are recovered into the catalog.
     """
     create_database(spark, database)
     spark.sql(f"DROP TABLE IF EXISTS `{database}`.`{name}`")
     cols = f"({schema_ddl})" if schema_ddl else ""
     opts = f"OPTIONS (pathGlobFilter '{glob}')" if glob else ""
     spark.sql(f"CREATE TABLE `{database}`.`{name}` {cols} USING parquet {opts} LOCATION '{location}'")
+    if any(c.isPartition for c in spark.catalog.listColumns(f"{database}.{name}")):
+        spark.sql(f"MSCK REPAIR TABLE `{database}`.`{name}`")
     return spark.table(f"`{database}`.`{name}`")
