@@ -99,3 +99,13 @@ def test_staged_survivor_comes_from_one_row(spark):
     import hashlib
 
     assert r.trip_id == hashlib.md5(b"1-2022-01-01 10:00:00.000000").hexdigest()
+
+
+def test_warehouse_elt_and_rerun_one_month(spark, sf001):
+    job = models.WarehouseElt(spark, sf001)
+    first = sorted(job.run().collect())
+    assert_matches_sql(job.build(), sf001, models.WAREHOUSE_ELT_MONTHLY_SQL)
+    again = sorted(job.run(months=["2022-03"]).collect())
+    assert again == first
+    landed = spark.read.parquet(f"{job.lake}/green")
+    assert "vendor_id" in landed.columns and "pu_location_id" in landed.columns
