@@ -43,8 +43,16 @@ def test_load_replace(spark, sf001):
     assert_matches_sql(d.run_rides_load_replace(spark, sf001), sf001, d.RIDES_LOAD_REPLACE_SQL)
 
 
+def test_merging_all_batches_equals_one_at_a_time(spark, odd):
+    together = d.merged_rides(spark, odd)
+    apart = d.merged_rides(spark, odd, one_at_a_time=True)
+    assert normalise(together.store.read("rides").collect()) == normalise(apart.store.read("rides").collect())
+    for child in ("passengers", "stops"):
+        assert normalise(together.child(child).collect()) == normalise(apart.child(child).collect())
+
+
 def test_merge_nested_and_children(spark, sf001):
-    loader = d.merged_rides(spark, sf001)
+    loader = d.merged_rides(spark, sf001, one_at_a_time=True)
     assert_matches_sql(loader.store.read("rides"), sf001, d.RIDES_MERGE_NESTED_SQL)
     assert_matches_sql(loader.child("passengers"), sf001, d.RIDE_PASSENGERS_MERGED_SQL)
     assert_matches_sql(loader.child("stops"), sf001, d.RIDE_STOPS_MERGED_SQL)

@@ -85,9 +85,19 @@ def load_batches(docs: DataFrame, loader, how: str) -> DataFrame:
     return out
 
 
-def merged_rides(spark: SparkSession, tables_dir: str) -> RideLoader:
+def merged_rides(spark: SparkSession, tables_dir: str, one_at_a_time: bool = False) -> RideLoader:
+    """Merge every ride batch into an empty rides dataset.
+
+    Because merges are version-aware, merging all pending batches at once
+    stores exactly what merging them one by one in batch order stores, with
+    one pass over the data instead of one per batch.
+    """
     loader = RideLoader(_store(spark, "rides-merge"))
-    load_batches(_documents(spark, tables_dir), loader, "merge")
+    docs = _documents(spark, tables_dir)
+    if one_at_a_time:
+        load_batches(docs, loader, "merge")
+    else:
+        loader.merge(docs)
     return loader
 
 

@@ -89,18 +89,30 @@ def run_lake_file_listing(spark: SparkSession, tables_dir: str) -> DataFrame:
     return lake.files()
 
 
-def partition_and_cluster(df: DataFrame, path: str, ts_col: str, date_col: str, cluster_by: list[str]) -> None:
+def partition_and_cluster(
+    df: DataFrame, path: str, ts_col: str, date_col: str, cluster_by: list[str], table: str | None = None
+) -> None:
     """Store ``df`` with one folder per calendar date of ``ts_col``, rows sorted by
     ``cluster_by`` inside each file. The rebalance hint lets a hot date spread
-    over several tasks instead of one."""
+    over several tasks instead of one.
+
+    With ``table`` (``database.name``), the write also registers the table and
+    its partitions in the catalog, so later queries prune dates from the
+    catalog without listing every folder.
+    """
     dated = df.withColumn(date_col, F.to_date(ts_col))
-    (
+    writer = (
         dated.hint("rebalance", date_col)
         .sortWithinPartitions(date_col, *cluster_by)
         .write.mode("overwrite")
         .partitionBy(date_col)
-        .parquet(path)
+        .format("parquet")
+        .option("path", path)
     )
+    if table:
+        writer.saveAsTable(table)
+    else:
+        writer.save()
 
 
 class DatePartitionedGreen:
@@ -118,12 +130,20 @@ class DatePartitionedGreen:
     def plain(self) -> DataFrame:
         return session.read_table(self.spark, self.tables_dir, "green_trips")
 
+    @property
+    def qualified(self) -> str:
+        return f"`{self.database}`.`{self.table}`"
+
     def store(self) -> DataFrame:
-        partition_and_cluster(self.plain(), self.path, "lpep_pickup_datetime", "pickup_date", ["PULocationID"])
-        return register_external_table(self.spark, self.database, self.table, self.path)
+        create_database(self.spark, self.database)
+        self.spark.sql(f"DROP TABLE IF EXISTS {self.qualified}")
+        partition_and_cluster(
+            self.plain(), self.path, "lpep_pickup_datetime", "pickup_date", ["PULocationID"], table=self.qualified
+        )
+        return self.partitioned()
 
     def partitioned(self) -> DataFrame:
-        return self.spark.read.parquet(self.path)
+        return self.spark.table(self.qualified)
 
 
 def pickups_in_range(df: DataFrame, lo: str, hi: str, date_col: str | None = None) -> DataFrame:

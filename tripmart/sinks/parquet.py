@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -57,8 +58,16 @@ def spread_into_slots(df: DataFrame, folder_cols: Sequence[str], files: int) ->
 
 
 def write_files(df: DataFrame, path: str, files: int) -> None:
-    """Overwrite ``path`` with exactly ``min(files, rows)`` Parquet files."""
-    spread_into_slots(df, [], files).write.mode("overwrite").parquet(path)
+    """Overwrite ``path`` with exactly ``min(files, rows)`` Parquet files.
+
+    The rows are kept (memory, spilling to disk) between counting them and
+    writing them, so the query behind ``df`` runs once.
+    """
+    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        spread_into_slots(kept, [], files).write.mode("overwrite").parquet(path)
+    finally:
+        kept.unpersist()
 
 
 def write_files_per_folder(
