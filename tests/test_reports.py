@@ -68,3 +68,18 @@ def test_conformed_months_hold_four_files(spark, sf001):
 
 def test_overwrite_keeps_one_copy(spark, sf001):
     assert_matches_sql(reports.run_trips_parquet_overwrite(spark, sf001), sf001, reports.MONTHLY_LOCATION_REVENUE_SQL)
+
+
+def test_slots_fill_exactly(spark):
+    from pyspark.sql import functions as F
+
+    from tripmart.sinks.parquet import spread_into_slots
+
+    sizes = [1, 2, 3, 5, 19, 20, 21, 150, 700, 3000]
+    df = spark.createDataFrame([(f"k{n}", i) for n in sizes for i in range(n)], "k string, i int").repartition(5)
+    for files in (4, 20):
+        spread = spread_into_slots(df, ["k"], files).select("k", F.spark_partition_id().alias("p"))
+        used = {r.k: r.n for r in spread.groupBy("k").agg(F.count_distinct("p").alias("n")).collect()}
+        assert used == {f"k{n}": min(files, n) for n in sizes}
+        parts = spread.groupBy("p").agg(F.count_distinct("k").alias("n")).collect()
+        assert all(r.n == 1 for r in parts)

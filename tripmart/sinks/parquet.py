@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark import StorageLevel
@@ -10,9 +11,10 @@ from pyspark.sql import functions as F
 
 from tripmart.operators.relational import broadcast_if_small
 
-# Folders with fewer rows than this get their file slots by exact numbering;
-# larger ones by a hash of the row position, which fills every slot.
-EXACT_SLOT_ROWS = 10_000
+# A folder large enough that hashing row positions into its slots leaves one
+# empty with probability below this gets hashed slots; smaller folders are
+# numbered exactly.
+EMPTY_SLOT_ODDS = 1e-12
 # A folder index larger than this is joined without broadcast.
 FOLDER_BROADCAST_LIMIT = 1_000_000
 
@@ -22,6 +24,14 @@ def write_parquet(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").parquet(path)
 
 
+def exact_slot_rows(files: int) -> int:
+    """Fewest rows for which hashing into ``files`` slots leaves any slot empty with
+    probability below ``EMPTY_SLOT_ODDS``: files * (1 - 1/files) ** rows < odds."""
+    if files <= 1:
+        return 1
+    return max(files, math.ceil(math.log(files / EMPTY_SLOT_ODDS) / -math.log1p(-1.0 / files)))
+
+
 def spread_into_slots(df: DataFrame, folder_cols: Sequence[str], files: int) -> DataFrame:
     """Repartition so that each folder's rows fill ``min(files, rows)`` tasks.
 
@@ -30,7 +40,8 @@ def spread_into_slots(df: DataFrame, folder_cols: Sequence[str], files: int) ->
     position modulo ``files`` in a small folder, and a hash of its position in
     a large one, so a hot folder is spread over all its slots and never
     funnelled through one task. Writing the result gives ``min(files, rows)``
-    files per folder.
+    files per folder (for a large folder, all ``files`` slots are filled
+    except with odds below ``EMPTY_SLOT_ODDS``).
     """
     folder_cols = list(folder_cols)
     if folder_cols:
@@ -44,11 +55,12 @@ def spread_into_slots(df: DataFrame, folder_cols: Sequence[str], files: int) ->
         folders = 1
         total = df.count()
         tagged = df.withColumn("__folder", F.lit(0).cast("long")).withColumn("__rows", F.lit(total))
+    threshold = exact_slot_rows(files)
     tagged = tagged.withColumn("__pos", F.monotonically_increasing_id())
-    small = tagged.filter(F.col("__rows") < EXACT_SLOT_ROWS)
+    small = tagged.filter(F.col("__rows") < threshold)
     w = Window.partitionBy("__folder").orderBy("__pos")
     small = small.withColumn("__slot", (F.row_number().over(w) - 1) % files)
-    large = tagged.filter(F.col("__rows") >= EXACT_SLOT_ROWS).withColumn(
+    large = tagged.filter(F.col("__rows") >= threshold).withColumn(
         "__slot", F.pmod(F.xxhash64("__pos"), F.lit(files))
     )
     slotted = small.unionByName(large)
