@@ -89,7 +89,7 @@ def _made_up_ride(spark, batch, status, passengers, stops):
 
 
 def test_ride_merged_again_replaces_children(spark):
-    store = TableStore(spark, session.run_folder(spark, "test-rides"), "tripmart_test")
+    store = TableStore.fresh(spark, session.run_folder(spark, "test-rides"), "tripmart_test")
     loader = d.RideLoader(store)
     loader.merge(_made_up_ride(spark, 1, "booked", [("Jack", 4.9), ("Jill", 4.8)], [(1.0, 2.0), (3.0, 4.0)]))
     rows = d.rejoin_children(store.read("rides"), loader.child("passengers"), loader.child("stops")).collect()
@@ -103,7 +103,7 @@ def test_ride_merged_again_replaces_children(spark):
 
 
 def test_merge_rejects_missing_key(spark):
-    store = TableStore(spark, session.run_folder(spark, "test-riders"), "tripmart_test")
+    store = TableStore.fresh(spark, session.run_folder(spark, "test-riders"), "tripmart_test")
     df = spark.createDataFrame([(1, "a")], "batch_no bigint, name string")
     with pytest.raises(MergeKeyError):
         merge_table(store, "people", df, "id", "batch_no")
@@ -135,12 +135,12 @@ def test_made_up_people_known_answers(spark):
         "batch_no bigint, ID bigint, Name string, Age bigint, City string, Occupation string",
     )
     raw = first.unionByName(second, allowMissingColumns=True)
-    store = TableStore(spark, session.run_folder(spark, "test-people"), "tripmart_test")
+    store = TableStore.fresh(spark, session.run_folder(spark, "test-people"), "tripmart_test")
     for _, batch in d.rider_batches(raw):
         appended = store.append("people", batch)
     assert appended.count() == 11
     assert appended.filter("batch_no = 1 AND occupation IS NOT NULL").count() == 0
-    store2 = TableStore(spark, session.run_folder(spark, "test-people-merge"), "tripmart_test")
+    store2 = TableStore.fresh(spark, session.run_folder(spark, "test-people-merge"), "tripmart_test")
     for _, batch in d.rider_batches(raw):
         merged = merge_table(store2, "people", batch, "id", "batch_no")
     assert merged.count() == 8

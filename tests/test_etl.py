@@ -83,3 +83,13 @@ def test_row_index_independent_of_partitions(spark):
 def test_chunked_durations(spark, sf001, odd):
     assert_matches_sql(etl.run_chunked_trip_durations(spark, sf001), sf001, etl.CHUNKED_TRIP_DURATIONS_SQL)
     assert_matches_sql(etl.run_chunked_trip_durations(spark, odd), odd, etl.CHUNKED_TRIP_DURATIONS_SQL)
+
+
+def test_upper_median_refines_a_wide_bracket(spark, monkeypatch):
+    from tripmart.operators import impute
+
+    monkeypatch.setattr(impute, "ACCURACY", 50)
+    monkeypatch.setattr(impute, "MAX_COLLECTED_VALUES", 10)
+    values = [float((i * 7919) % 1000) / 7 for i in range(1000)]
+    df = spark.createDataFrame([(v,) for v in values], "x double")
+    assert impute.upper_medians(df, ["x"])["x"] == sorted(values)[500]

@@ -9,11 +9,12 @@ in two passes over the data:
 1. one aggregate gives each column's count n, and a second an approximate
    bracket [lo, hi] around position floor(n/2) whose rank error bound
    guarantees that the exact element lies inside;
-2. a third counts the values below ``lo``, and a grouped count gives the
-   occurrences of each distinct value inside the bracket.
+2. a third counts the values below ``lo`` and the distinct values inside the
+   bracket; when those are few, a grouped count of them reaches the driver
+   and walking them from the count below ``lo`` gives the exact element,
+   otherwise the bracket becomes the new scope and step 1 repeats on it.
 
-Only the bracket's distinct values reach the driver; walking them from the
-count below ``lo`` gives the exact element.
+Nothing larger than ``MAX_COLLECTED_VALUES`` distinct values reaches the driver.
 """
 
 from __future__ import annotations
@@ -25,62 +26,59 @@ from pyspark.sql import functions as F
 
 # Rank error of the bracketing quantiles is at most n / ACCURACY.
 ACCURACY = 100_000
+# A bracket with at most this many distinct values is finished on the driver.
+MAX_COLLECTED_VALUES = 100_000
 
 
 def _present(c: str) -> Column:
     return F.when(~F.isnan(F.col(c).cast("double")), F.col(c))
 
 
-def upper_medians(df: DataFrame, cols: Sequence[str]) -> dict[str, object]:
-    """The exact upper median of each column; ``None`` for a column with no values."""
-    cols = list(cols)
-    first = df.agg(*[F.count(_present(c)).alias(f"n_{i}") for i, c in enumerate(cols)]).first()
-    brackets = {}
-    for i, c in enumerate(cols):
-        n = first[f"n_{i}"]
-        if not n:
-            continue
-        k = n // 2
+def _kth_value(df: DataFrame, c: str, k: int, n: int) -> float:
+    """The element at 0-based position ``k`` of the ``n`` sorted present values of ``c``.
+
+    Each round brackets position ``k`` with approximate quantiles of the rows
+    still in play, counts the rows below the bracket, and either collects the
+    bracket's distinct values (when they are few) or narrows the rows in play
+    to the bracket and repeats. A round shrinks the rows in play by a factor
+    of about ACCURACY / 4, so two rounds suffice for any realistic table.
+    """
+    value = _present(c).cast("double")
+    rows = df.select(value.alias("v")).filter(F.col("v").isNotNull())
+    lo_bound = hi_bound = None
+    while True:
+        scope = rows
+        if lo_bound is not None:
+            scope = rows.filter((F.col("v") >= lo_bound) & (F.col("v") <= hi_bound))
         slack = n // ACCURACY + 2
         lo_frac = max(0.0, (k - 2 * slack) / n)
         hi_frac = min(1.0, (k + 2 * slack) / n)
-        brackets[c] = (n, k, lo_frac, hi_frac)
-    if not brackets:
-        return {c: None for c in cols}
-    bounds = df.agg(
-        *[
-            F.percentile_approx(_present(c), [b[2], b[3]], ACCURACY).alias(f"b_{c}")
-            for c, b in brackets.items()
-        ]
-    ).first()
-    limits = {c: (bounds[f"b_{c}"][0], bounds[f"b_{c}"][1]) for c in brackets}
-    below = df.agg(
-        *[F.count_if(_present(c) < F.lit(limits[c][0])).alias(f"below_{c}") for c in brackets]
-    ).first()
-    inside = None
-    for c in brackets:
-        lo, hi = limits[c]
-        part = (
-            df.select(_present(c).cast("double").alias("value"))
-            .filter((F.col("value") >= lo) & (F.col("value") <= hi))
-            .groupBy("value")
-            .count()
-            .select(F.lit(c).alias("column"), "value", "count")
-        )
-        inside = part if inside is None else inside.unionByName(part)
-    counts: dict[str, list[tuple[float, int]]] = {}
-    for r in inside.collect():
-        counts.setdefault(r["column"], []).append((r["value"], r["count"]))
-    out: dict[str, object] = {c: None for c in cols}
-    for c, (n, k, _, _) in brackets.items():
-        seen = below[f"below_{c}"]
-        for value, cnt in sorted(counts.get(c, [])):
-            seen += cnt
-            if seen > k:
-                out[c] = value
-                break
-        if out[c] is None:
+        lo, hi = scope.agg(F.percentile_approx("v", [lo_frac, hi_frac], ACCURACY)).first()[0]
+        inside = scope.filter((F.col("v") >= lo) & (F.col("v") <= hi))
+        stats = scope.agg(
+            F.count_if(F.col("v") < lo).alias("below"),
+            F.count_distinct(F.when((F.col("v") >= lo) & (F.col("v") <= hi), F.col("v"))).alias("distinct"),
+            F.count_if((F.col("v") >= lo) & (F.col("v") <= hi)).alias("inside"),
+        ).first()
+        k -= stats["below"]
+        if stats["distinct"] <= MAX_COLLECTED_VALUES or lo == hi:
+            seen = 0
+            for r in inside.groupBy("v").count().orderBy("v").collect():
+                seen += r["count"]
+                if seen > k:
+                    return r["v"]
             raise RuntimeError(f"median of {c} fell outside its bracket")
+        lo_bound, hi_bound, n = lo, hi, stats["inside"]
+
+
+def upper_medians(df: DataFrame, cols: Sequence[str]) -> dict[str, object]:
+    """The exact upper median of each column; ``None`` for a column with no values."""
+    cols = list(cols)
+    counts = df.agg(*[F.count(_present(c)).alias(f"n_{i}") for i, c in enumerate(cols)]).first()
+    out: dict[str, object] = {}
+    for i, c in enumerate(cols):
+        n = counts[f"n_{i}"]
+        out[c] = _kth_value(df, c, n // 2, n) if n else None
     return out
 
 

@@ -38,6 +38,13 @@ class TableStore:
         self.database = database
         create_database(spark, database)
 
+    @classmethod
+    def fresh(cls, spark: SparkSession, root: str, prefix: str) -> "TableStore":
+        """A store with its own catalog database named after its (fresh) root folder,
+        so a run always starts from empty tables."""
+        dataset = f"{prefix}_{root.rstrip('/').rsplit('/', 1)[-1]}".replace("-", "_")
+        return cls(spark, root, dataset)
+
     def exists(self, name: str) -> bool:
         return self.spark.catalog.tableExists(f"{self.database}.{name}")
 

@@ -68,9 +68,7 @@ def _store(spark: SparkSession, job: str) -> TableStore:
     """A fresh dataset for one run of ``job``: its own folder and catalog database,
     so each run loads its batches into empty tables."""
     session.prepare(spark)
-    root = session.run_folder(spark, job)
-    dataset = f"{session.database(spark)}_{root.rsplit('/', 1)[-1]}".replace("-", "_")
-    return TableStore(spark, root, dataset)
+    return TableStore.fresh(spark, session.run_folder(spark, job), session.database(spark))
 
 
 def _documents(spark: SparkSession, tables_dir: str) -> DataFrame:
