@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from tripmart import session
 from tripmart.operators.loading import MergeKeyError, TableStore, merge_table
-from tripmart.operators.nested import child_table, flatten_structs, promote_timestamps
+from tripmart.operators.nested import child_table, promote_timestamps
 from tripmart.plans import documents as d
 
 

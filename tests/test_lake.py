@@ -3,7 +3,6 @@ from __future__ import annotations
 from conftest import assert_matches_sql
 from pyspark.sql import functions as F
 
-from tripmart import session
 from tripmart.plans import lake
 
 

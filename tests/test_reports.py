@@ -83,3 +83,13 @@ def test_slots_fill_exactly(spark):
         assert used == {f"k{n}": min(files, n) for n in sizes}
         parts = spread.groupBy("p").agg(F.count_distinct("k").alias("n")).collect()
         assert all(r.n == 1 for r in parts)
+
+
+def test_report_plans_aggregate_before_the_shuffle(spark, sf001):
+    job = reports.BatchReports(spark, sf001)
+    hourly = reports.hourly_revenue(job.service_trips("yellow"))
+    plan = hourly._jdf.queryExecution().executedPlan().toString()
+    assert "partial_sum" in plan and "partial_count" in plan
+    assert "Python" not in plan
+    scan = [line for line in plan.splitlines() if "FileScan parquet" in line][0]
+    assert "PULocationID" in scan and "fare_amount" not in scan

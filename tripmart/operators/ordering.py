@@ -39,3 +39,8 @@ def add_row_index(df: DataFrame, order_by: Sequence[Column], name: str = "row_in
         offsets = F.broadcast(offsets)
     out = local.join(offsets, "__part").withColumn(name, (F.col("__start") + F.col("__pos")).cast("bigint"))
     return out.select(name, *df.columns)
+
+
+def nth_row(df: DataFrame, order_by: Sequence[Column], n: int) -> DataFrame:
+    """The ``n``-th row (from 1) in ``order_by`` order; each task keeps only its best ``n`` rows."""
+    return df.orderBy(*order_by).offset(n - 1).limit(1)

@@ -146,11 +146,20 @@ class DatePartitionedGreen:
         return self.spark.table(self.qualified)
 
 
-def pickups_in_range(df: DataFrame, lo: str, hi: str, date_col: str | None = None) -> DataFrame:
-    """Rows picked up between ``lo`` and ``hi``, both inclusive. On a date-partitioned
-    table the same bounds on the date column let Spark read only those folders."""
-    ts = F.col("lpep_pickup_datetime")
-    cond = (ts >= F.lit(lo).cast("timestamp_ntz")) & (ts <= F.lit(hi).cast("timestamp_ntz"))
+def pickups_in_range(
+    df: DataFrame, lo: str, hi: str, date_col: str | None = None, whole_days: bool = False, ts_col: str = "lpep_pickup_datetime"
+) -> DataFrame:
+    """Rows picked up between ``lo`` and ``hi``, both inclusive, as SQL ``BETWEEN`` on those
+    literals: a ``hi`` of midnight leaves out the rest of that day. With ``whole_days``,
+    every time on ``hi``'s date counts. On a date-partitioned table the same bounds on the
+    date column let Spark read only those folders."""
+    ts = F.col(ts_col)
+    upper = (
+        ts < F.date_add(F.lit(hi[:10]).cast("date"), 1).cast("timestamp_ntz")
+        if whole_days
+        else ts <= F.lit(hi).cast("timestamp_ntz")
+    )
+    cond = (ts >= F.lit(lo).cast("timestamp_ntz")) & upper
     if date_col:
         cond = cond & F.col(date_col).between(F.lit(lo[:10]).cast("date"), F.lit(hi[:10]).cast("date"))
     return df.filter(cond)

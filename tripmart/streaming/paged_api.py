@@ -19,7 +19,7 @@ import sys
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.datasource import DataSource, DataSourceStreamReader, InputPartition
+from pyspark.sql.datasource import DataSource, DataSourceReader, DataSourceStreamReader, InputPartition
 
 from tripmart.plans.ingest import page_records
 
@@ -101,8 +101,22 @@ class PagedApiStreamReader(DataSourceStreamReader):
         return None
 
 
+class PagedApiBatchReader(DataSourceReader):
+    """Reads every feed from page 1 to its end in one batch, one partition per feed."""
+
+    def __init__(self, store: FolderPages):
+        self.store = store
+        self.stream = PagedApiStreamReader(store)
+
+    def partitions(self) -> list[PageRange]:
+        return self.stream.partitions(self.stream.initialOffset(), self.stream.latestOffset())
+
+    def read(self, partition: PageRange):
+        return self.stream.read(partition)
+
+
 class PagedApiDataSource(DataSource):
-    """``spark.readStream.format("paged_trip_api").option("path", root)``."""
+    """``spark.read`` or ``spark.readStream`` ``.format("paged_trip_api").option("path", root)``."""
 
     @classmethod
     def name(cls) -> str:
@@ -111,6 +125,9 @@ class PagedApiDataSource(DataSource):
     def schema(self) -> str:
         return PAGE_SCHEMA
 
+    def reader(self, schema) -> PagedApiBatchReader:
+        return PagedApiBatchReader(FolderPages(self.options["path"]))
+
     def streamReader(self, schema) -> PagedApiStreamReader:
         return PagedApiStreamReader(FolderPages(self.options["path"]))
 
@@ -134,6 +151,12 @@ def checked_records(pages: DataFrame) -> DataFrame:
     return page_records(guarded)
 
 
+def read_api_pages(spark: SparkSession, pages_root: str) -> DataFrame:
+    """All records of the paged API read in one batch; a feed ends at its first empty page."""
+    register(spark)
+    return checked_records(spark.read.format(PagedApiDataSource.name()).option("path", pages_root).load())
+
+
 def stream_api_pages(spark: SparkSession, pages_root: str, target: str, checkpoint: str) -> str:
     """Load the paged API into a Parquet table as a stream; the file sink commits each
     micro-batch exactly once."""
