@@ -7,8 +7,10 @@ Jobs that store tables write below one shared folder. A cluster names that
 folder in ``spark.tripmart.root``; when it is unset, the folder that the
 cluster names in ``spark.checkpoint.dir`` is used, so stored tables and
 checkpoints live side by side on shared storage that survives the loss of an
-executor. Each job run takes a fresh sub-folder, so concurrent or repeated
-runs never overwrite one another's intermediate files.
+executor. A session with neither falls back to its catalog's warehouse
+location, and only then is a checkpoint folder set, below that location.
+Each job run takes a fresh sub-folder, so concurrent or repeated runs never
+overwrite one another's intermediate files.
 """
 
 from __future__ import annotations
@@ -24,8 +26,10 @@ DEFAULT_DATABASE = "tripmart"
 
 
 def prepare(spark: SparkSession) -> SparkSession:
-    """Pin the settings every job relies on."""
+    """Pin the settings every job relies on: UTC, and a checkpoint folder when none is set."""
     spark.conf.set("spark.sql.session.timeZone", "UTC")
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(f"{shared_root(spark)}/checkpoints")
     return spark
 
 
@@ -35,9 +39,7 @@ def shared_root(spark: SparkSession) -> str:
     if not root:
         root = spark.sparkContext.getCheckpointDir() or spark.conf.get(CHECKPOINT_SETTING, None)
     if not root:
-        raise RuntimeError(
-            f"set {ROOT_SETTING} or {CHECKPOINT_SETTING} to a shared folder before running jobs that store tables"
-        )
+        root = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_tripmart"
     return root.rstrip("/")
 
 
