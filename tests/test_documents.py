@@ -145,3 +145,7 @@ def test_made_up_people_known_answers(spark):
         merged = merge_table(store2, "people", batch, "id", "batch_no")
     assert merged.count() == 8
     assert merged.agg(F.sum("age")).first()[0] == 26 + 27 + sum(30 + i for i in range(3, 9))
+
+
+def test_promote_matches_oracle(spark, sf001):
+    assert_matches_sql(d.run_rides_promote_timestamps(spark, sf001), sf001, d.RIDES_PROMOTE_TIMESTAMPS_SQL)

@@ -245,6 +245,11 @@ SELECT batch_id, extracted_at, vendor_name, record_hash, "time".pickup AS time__
 FROM ride_documents
 """
 
+RIDES_PROMOTE_TIMESTAMPS_SQL = f"""
+SELECT * REPLACE (CAST(time__pickup AS TIMESTAMP) AS time__pickup, CAST(time__dropoff AS TIMESTAMP) AS time__dropoff)
+FROM ({RIDES_FLATTEN_SQL})
+"""
+
 RIDES_LOAD_REPLACE_SQL = f"SELECT * FROM ({RIDES_FLATTEN_SQL}) WHERE batch_id = (SELECT MAX(batch_id) FROM ride_documents)"
 
 _LATEST_RIDE_DOCS = """
