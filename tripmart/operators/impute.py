@@ -34,51 +34,90 @@ def _present(c: str) -> Column:
     return F.when(~F.isnan(F.col(c).cast("double")), F.col(c))
 
 
-def _kth_value(df: DataFrame, c: str, k: int, n: int) -> float:
-    """The element at 0-based position ``k`` of the ``n`` sorted present values of ``c``.
-
-    Each round brackets position ``k`` with approximate quantiles of the rows
-    still in play, counts the rows below the bracket, and either collects the
-    bracket's distinct values (when they are few) or narrows the rows in play
-    to the bracket and repeats. A round shrinks the rows in play by a factor
-    of about ACCURACY / 4, so two rounds suffice for any realistic table.
-    """
-    value = _present(c).cast("double")
-    rows = df.select(value.alias("v")).filter(F.col("v").isNotNull())
-    lo_bound = hi_bound = None
+def _bracket(n: int, k: int) -> tuple[float, float]:
+    """Quantile fractions around position ``k`` of ``n`` wide enough for the rank error."""
+    slack = n // ACCURACY + 2
+    return max(0.0, (k - 2 * slack) / n), min(1.0, (k + 2 * slack) / n)
+
+
+def _walk(counts: list[tuple[float, int]], k: int) -> float:
+    """The value at position ``k`` of sorted (value, count) pairs."""
+    seen = 0
+    for value, cnt in sorted(counts):
+        seen += cnt
+        if seen > k:
+            return value
+    raise RuntimeError("median fell outside its bracket")
+
+
+def _refine(rows: DataFrame, k: int, n: int, lo: float, hi: float) -> float:
+    """Position ``k`` among the ``n`` values in [lo, hi] of single-column ``rows`` (column ``v``),
+    narrowing the bracket until few distinct values remain inside it."""
     while True:
-        scope = rows
-        if lo_bound is not None:
-            scope = rows.filter((F.col("v") >= lo_bound) & (F.col("v") <= hi_bound))
-        slack = n // ACCURACY + 2
-        lo_frac = max(0.0, (k - 2 * slack) / n)
-        hi_frac = min(1.0, (k + 2 * slack) / n)
+        scope = rows.filter((F.col("v") >= lo) & (F.col("v") <= hi))
+        lo_frac, hi_frac = _bracket(n, k)
         lo, hi = scope.agg(F.percentile_approx("v", [lo_frac, hi_frac], ACCURACY)).first()[0]
-        inside = scope.filter((F.col("v") >= lo) & (F.col("v") <= hi))
+        inside = (F.col("v") >= lo) & (F.col("v") <= hi)
         stats = scope.agg(
             F.count_if(F.col("v") < lo).alias("below"),
-            F.count_distinct(F.when((F.col("v") >= lo) & (F.col("v") <= hi), F.col("v"))).alias("distinct"),
-            F.count_if((F.col("v") >= lo) & (F.col("v") <= hi)).alias("inside"),
+            F.count_distinct(F.when(inside, F.col("v"))).alias("distinct"),
+            F.count_if(inside).alias("inside"),
         ).first()
         k -= stats["below"]
+        n = stats["inside"]
         if stats["distinct"] <= MAX_COLLECTED_VALUES or lo == hi:
-            seen = 0
-            for r in inside.groupBy("v").count().orderBy("v").collect():
-                seen += r["count"]
-                if seen > k:
-                    return r["v"]
-            raise RuntimeError(f"median of {c} fell outside its bracket")
-        lo_bound, hi_bound, n = lo, hi, stats["inside"]
+            counts = scope.filter(inside).groupBy("v").count().collect()
+            return _walk([(r["v"], r["count"]) for r in counts], k)
 
 
 def upper_medians(df: DataFrame, cols: Sequence[str]) -> dict[str, object]:
-    """The exact upper median of each column; ``None`` for a column with no values."""
+    """The exact upper median of each column; ``None`` for a column with no values.
+
+    The first round runs for all columns together: one aggregate for the
+    counts, one for the brackets, one for the counts below and the distinct
+    values inside, and one grouped count of those values. A column whose
+    bracket still holds too many distinct values is refined on its own.
+    """
     cols = list(cols)
-    counts = df.agg(*[F.count(_present(c)).alias(f"n_{i}") for i, c in enumerate(cols)]).first()
-    out: dict[str, object] = {}
-    for i, c in enumerate(cols):
-        n = counts[f"n_{i}"]
-        out[c] = _kth_value(df, c, n // 2, n) if n else None
+    value = {c: _present(c).cast("double") for c in cols}
+    counts = df.agg(*[F.count(value[c]).alias(f"n_{i}") for i, c in enumerate(cols)]).first()
+    todo = {c: (counts[f"n_{i}"], counts[f"n_{i}"] // 2) for i, c in enumerate(cols) if counts[f"n_{i}"]}
+    out: dict[str, object] = {c: None for c in cols}
+    if not todo:
+        return out
+    names = {c: f"c{i}" for i, c in enumerate(todo)}
+    bounds = df.agg(
+        *[F.percentile_approx(value[c], list(_bracket(n, k)), ACCURACY).alias(names[c]) for c, (n, k) in todo.items()]
+    ).first()
+    limits = {c: (bounds[names[c]][0], bounds[names[c]][1]) for c in todo}
+
+    def inside(c: str):
+        return (value[c] >= limits[c][0]) & (value[c] <= limits[c][1])
+
+    stats = df.agg(
+        *[F.count_if(value[c] < limits[c][0]).alias(f"{names[c]}_below") for c in todo],
+        *[F.count_distinct(F.when(inside(c), value[c])).alias(f"{names[c]}_distinct") for c in todo],
+        *[F.count_if(inside(c)).alias(f"{names[c]}_inside") for c in todo],
+    ).first()
+    few = [c for c in todo if stats[f"{names[c]}_distinct"] <= MAX_COLLECTED_VALUES or limits[c][0] == limits[c][1]]
+    if few:
+        parts = None
+        for c in few:
+            part = df.select(value[c].alias("v")).filter(inside(c)).groupBy("v").count().select(
+                F.lit(c).alias("column"), "v", "count"
+            )
+            parts = part if parts is None else parts.unionByName(part)
+        grouped: dict[str, list[tuple[float, int]]] = {}
+        for r in parts.collect():
+            grouped.setdefault(r["column"], []).append((r["v"], r["count"]))
+        for c in few:
+            out[c] = _walk(grouped.get(c, []), todo[c][1] - stats[f"{names[c]}_below"])
+    for c in todo:
+        if c in few:
+            continue
+        rows = df.select(value[c].alias("v")).filter(F.col("v").isNotNull())
+        k = todo[c][1] - stats[f"{names[c]}_below"]
+        out[c] = _refine(rows, k, stats[f"{names[c]}_inside"], limits[c][0], limits[c][1])
     return out
 
 
