@@ -9,7 +9,6 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tripmart.operators.relational import broadcast_if_small
 
 # A folder large enough that hashing row positions into its slots leaves one
 # empty with probability below this gets hashed slots; smaller folders are
@@ -49,8 +48,15 @@ def spread_into_slots(df: DataFrame, folder_cols: Sequence[str], files: int) ->
         index = counts.withColumn(
             "__folder", (F.row_number().over(Window.orderBy(*folder_cols)) - 1).cast("long")
         )
-        folders = index.count()
-        tagged = df.join(broadcast_if_small(index, FOLDER_BROADCAST_LIMIT), folder_cols, "inner")
+        # One folder index row per output folder: fetched once when it is
+        # within the broadcast limit, otherwise joined as a distributed table.
+        head = index.limit(FOLDER_BROADCAST_LIMIT + 1).collect()
+        if len(head) <= FOLDER_BROADCAST_LIMIT:
+            folders = len(head)
+            index = F.broadcast(df.sparkSession.createDataFrame(head, index.schema))
+        else:
+            folders = index.count()
+        tagged = df.join(index, folder_cols, "inner")
     else:
         folders = 1
         total = df.count()
