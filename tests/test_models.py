@@ -1,5 +1,7 @@
 from __future__ import annotations
 
+import datetime as dt
+
 import pytest
 from conftest import assert_matches_sql
 from pyspark.sql import functions as F
@@ -55,6 +57,68 @@ def test_monthly_zone_revenue_flagship(spark, sf001):
     assert_matches_sql(mart, sf001, models.MONTHLY_ZONE_REVENUE_SQL)
 
 
+def test_fhv_monthly_zone_revenue(spark, sf001, odd):
+    mart = models.run_fhv_monthly_zone_revenue(spark, sf001)
+    assert dict(mart.dtypes)["revenue_monthly_base_fare"] == "decimal(38,9)"
+    assert_matches_sql(mart, sf001, models.FHV_MONTHLY_ZONE_REVENUE_SQL)
+    assert_matches_sql(models.run_fhv_monthly_zone_revenue(spark, odd), odd, models.FHV_MONTHLY_ZONE_REVENUE_SQL)
+
+
+def test_fhv_mart_counts_every_distinct_trip(spark, sf001):
+    mart = models.run_fhv_monthly_zone_revenue(spark, sf001)
+    distinct = spark.read.parquet(f"{sf001}/fhv_trips.parquet").distinct().count()
+    assert mart.agg(F.sum("total_monthly_trips")).first()[0] == distinct
+
+
+def test_fhv_mart_sums_before_naming_zones(spark, sf001):
+    zones = models.dim_zones(spark.read.parquet(f"{sf001}/taxi_zones.parquet"))
+    raw = spark.read.parquet(f"{sf001}/fhv_trips.parquet")
+    plan = models.fhv_monthly_zone_revenue(raw, zones)._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan or "BroadcastExchange" in plan
+    assert "Python" not in plan
+
+
+def test_fhv_mart_on_made_up_rows(spark):
+    # Made up for the test: a repeated row, a trip with no pickup zone, a zone
+    # missing from the lookup and a NaN distance.
+    rows = [
+        ("HV0003", "B1", dt.datetime(2023, 1, 5, 8), dt.datetime(2023, 1, 5, 9), 1, 2, 3.0, 10.5, "N", "f1"),
+        ("HV0003", "B1", dt.datetime(2023, 1, 5, 8), dt.datetime(2023, 1, 5, 9), 1, 2, 3.0, 10.5, "N", "f1"),
+        ("HV0003", "B1", dt.datetime(2023, 1, 20, 8), dt.datetime(2023, 1, 20, 9), 1, 2, float("nan"), -2.25, "Y", "f1"),
+        ("HV0005", "B2", dt.datetime(2023, 2, 1, 0), dt.datetime(2023, 2, 1, 1), None, 2, 1.0, 4.0, "N", "f2"),
+        ("HV0005", "B2", dt.datetime(2023, 2, 1, 0), dt.datetime(2023, 2, 1, 1), 999, 2, 2.0, 6.0, "N", "f2"),
+    ]
+    raw = spark.createDataFrame(
+        rows,
+        "hvfhs_license_num string, dispatching_base_num string, pickup_datetime timestamp_ntz, "
+        "dropoff_datetime timestamp_ntz, PULocationID bigint, DOLocationID bigint, trip_miles double, "
+        "base_passenger_fare double, shared_request_flag string, source_file string",
+    )
+    zones = spark.createDataFrame([(1, "EWR", "Newark Airport", "EWR")], "location_id bigint, borough string, zone string, service_zone string")
+    got = {
+        (r.pickup_location_id, r.revenue_zone, r.revenue_month.month, r.hvfhs_license_num): (
+            float(r.revenue_monthly_base_fare),
+            r.total_monthly_trips,
+            r.shared_monthly_trips,
+            r.avg_monthly_trip_miles,
+        )
+        for r in models.fhv_monthly_zone_revenue(raw, models.dim_zones(zones)).collect()
+    }
+    assert got == {
+        (1, "Newark Airport", 1, "HV0003"): (8.25, 2, 1, 3.0),
+        (None, None, 2, "HV0005"): (4.0, 1, 0, 1.0),
+        (999, None, 2, "HV0005"): (6.0, 1, 0, 2.0),
+    }
+
+
+def test_hourly_borough_revenue(spark, sf001):
+    report = models.run_hourly_borough_revenue(spark, sf001)
+    assert dict(report.dtypes)["revenue_hour"] == "timestamp_ntz"
+    assert_matches_sql(report, sf001, models.HOURLY_BOROUGH_REVENUE_SQL)
+    fact = models.StarSchema(spark, sf001).fact()
+    assert report.agg(F.sum("total_hourly_trips")).first()[0] == fact.count()
+
+
 def test_staging_plan_stays_in_jvm(spark, sf001):
     plan = models.StarSchema(spark, sf001).staged_green()._jdf.queryExecution().executedPlan().toString()
     assert "Python" not in plan
