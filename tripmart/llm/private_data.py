@@ -13,6 +13,8 @@ Everything is a Spark expression; no text leaves the JVM.
 from __future__ import annotations
 
 import hashlib
+import json
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -53,80 +55,134 @@ PRIVATE = "|".join(f"(?:{p})" for p in PATTERNS.values())
 BROADCAST_ROWS = 200_000
 
 
-def _entity(found: Column) -> Column:
-    """Kind, lead (kept or renamed), core (replaced) and value (the core in one standard form) of a match."""
-    kind = reduce(lambda rest, k: F.when(found.rlike(f"^(?:{PATTERNS[k]})$"), k).otherwise(rest), reversed(PATTERNS), F.lit("name"))
-    lead = (
-        F.when(kind == "secret", F.regexp_extract(found, rf"^(?i:{SECRET_LABEL})", 0))
-        .when(kind == "name", F.regexp_extract(found, r"^\S+ ", 0))
-        .when(kind == "phone", F.regexp_extract(found, r"^(.*?)(?:\d\D*){10}$", 1))
-        .otherwise("")
-    )
-    core = F.substr(found, F.length(lead) + 1)
-    value = F.when(kind.isin("phone", "card", "number"), F.regexp_replace(core, r"\D", "")).when(kind == "account", F.replace(core, F.lit(" "))).when(kind == "secret", core).otherwise(F.lower(core))
-    return F.struct(kind.alias("kind"), lead.alias("lead"), core.alias("core"), value.alias("value"))
+def _with(items: Column, **fields: Callable[[Column], Column]) -> Column:
+    """Add fields to an array of structs, each built from the fields before it.
+
+    Every field is a pass of its own over the (short) array, so that an
+    expression used many times is computed, and planned, once.
+    """
+
+    def add(name: str, build: Callable[[Column], Column]) -> Callable[[Column], Column]:
+        return lambda e: e.withField(name, build(e))
+
+    for name, build in fields.items():
+        items = F.transform(items, add(name, build))
+    return items
+
+
+def _entities(found: Column) -> Column:
+    """For each match its kind, lead (kept or renamed), core (replaced) and value (the core in one standard form)."""
+
+    def kind(e: Column) -> Column:
+        return reduce(lambda rest, k: F.when(e["found"].rlike(f"^(?:{PATTERNS[k]})$"), k).otherwise(rest), reversed(PATTERNS), F.lit("name"))
+
+    def lead(e: Column) -> Column:
+        return (
+            F.when(e["kind"] == "secret", F.regexp_extract(e["found"], rf"^(?i:{SECRET_LABEL})", 0))
+            .when(e["kind"] == "name", F.regexp_extract(e["found"], r"^\S+ ", 0))
+            .when(e["kind"] == "phone", F.regexp_extract(e["found"], r"^(.*?)(?:\d\D*){10}$", 1))
+            .otherwise("")
+        )
+
+    def value(e: Column) -> Column:
+        return (
+            F.when(e["kind"].isin("phone", "card", "number"), F.regexp_replace(e["core"], r"\D", ""))
+            .when(e["kind"] == "account", F.replace(e["core"], F.lit(" ")))
+            .when(e["kind"] == "secret", e["core"])
+            .otherwise(F.lower(e["core"]))
+        )
+
+    matches = F.transform(found, lambda text: F.struct(text.alias("found")))
+    return _with(matches, kind=kind, lead=lead, core=lambda e: F.substr(e["found"], F.length(e["lead"]) + 1), value=value)
 
 
-def _surrogate(kind: Column, value: Column, attempt: Column, key: str) -> Column:
-    """The stand-in for a value in standard form, decided by the key and the attempt."""
-    drawn = F.sha2(F.concat_ws("|", F.lit(key), kind, value, attempt.cast("string")), 256)
-    digits, low, consonants = F.translate(drawn, "abcdef", "172839"), F.translate(drawn, "0123456789", "abcdefbcde"), F.translate(drawn, "0123456789abcdef", "bcdfghjklmnprstv")
+def _surrogates(entities: Column, key: str) -> Column:
+    """Add ``surrogate``, the stand-in for ``value`` that the key and the ``attempt`` decide."""
 
-    def like(text: Column, letters: Column) -> Column:
+    def octet(e: Column, i: int) -> Column:
+        return F.conv(F.substr(e["drawn"], F.lit(2 * i + 1), F.lit(2)), 16, 10).cast("int")
+
+    def like(text: Column, digits: Column, letters: Column) -> Column:
         """Each digit by a digit, each letter by a letter of its case; other characters stay."""
-        pick = lambda source, i: F.substr(source, i % 64 + 1, F.lit(1))
-        swap = lambda c, i: F.when(c.rlike("[0-9]"), pick(digits, i)).when(c.rlike("[a-z]"), pick(letters, i)).when(c.rlike("[A-Z]"), F.upper(pick(letters, i))).otherwise(c)
+
+        def swap(c: Column, i: Column) -> Column:
+            letter = F.substr(letters, i % 64 + 1, F.lit(1))
+            return F.when(c.rlike("[0-9]"), F.substr(digits, i % 64 + 1, F.lit(1))).when(c.rlike("[a-z]"), letter).when(c.rlike("[A-Z]"), F.upper(letter)).otherwise(c)
+
         return F.array_join(F.transform(F.split(text, ""), swap), "")
 
-    def octet(i: int) -> Column:
-        return F.conv(F.substr(drawn, F.lit(2 * i + 1), F.lit(2)), 16, 10).cast("int")
+    def email(e: Column) -> Column:
+        name = like(F.substring_index(e["value"], "@", 1), e["digits"], e["letters"])
+        return F.concat(name, e["more"], F.lit("@example."), F.element_at(F.array(*map(F.lit, ("com", "org", "net"))), octet(e, 31) % 3 + 1))
 
-    more = F.when(attempt >= 3, F.substr(consonants, F.lit(41), F.lit(8))).otherwise("")  # room where short values run out
-    email = F.concat(like(F.substring_index(value, "@", 1), consonants), more, F.lit("@example."), F.element_at(F.array(*map(F.lit, ("com", "org", "net"))), octet(31) % 3 + 1))
-    address = F.concat_ws(".", *[c.cast("string") for c in (octet(0) % 16 + 240, octet(1), octet(2), octet(3))])  # a reserved range
-    body = F.substr(digits, F.lit(1), F.length(value) - 1)
-    doubled = F.transform(F.split(F.reverse(body), ""), lambda d, i: F.when(i % 2 == 0, d.cast("int") * 2 - F.when(d.cast("int") > 4, 9).otherwise(0)).otherwise(d.cast("int")))
-    card = F.concat(body, ((10 - F.aggregate(doubled, F.lit(0), lambda a, d: a + d) % 10) % 10).cast("string"))  # with a valid check digit
+    def card(e: Column) -> Column:
+        """Digits that end in a valid check digit."""
+        doubled = F.transform(F.split(F.reverse(e["body"]), ""), lambda d, i: F.when(i % 2 == 0, d.cast("int") * 2 - F.when(d > "4", 9).otherwise(0)).otherwise(d.cast("int")))
+        return F.concat(e["body"], ((10 - F.aggregate(doubled, F.lit(0), lambda a, d: a + d) % 10) % 10).cast("string"))
 
-    def surname(script: str) -> Column:
+    def surname(e: Column, script: str) -> Column:
         parts = F.array(*map(F.lit, SYLLABLES[script]))
-        syllable = lambda i: F.element_at(parts, octet(i) % 16 + 1)
-        return F.concat(*map(syllable, range(4)), F.when(attempt >= 3, F.concat(*map(syllable, range(4, 8)))).otherwise(""))
-
-    cyrillic = F.concat(surname("cyrillic"), F.when(value.endswith("а"), "ова").otherwise("ов"))
-    name = F.when(value.rlike(r"\p{IsCyrillic}"), cyrillic).otherwise(surname("latin"))
-    account = F.concat(F.substr(value, F.lit(1), F.lit(2)), like(F.substr(value, F.lit(3)), consonants))
-    return (
-        F.when(kind == "email", email).when(kind == "ip", address).when(kind == "card", card).when(kind == "secret", like(value, low))
-        .when(kind == "account", account).when(kind == "name", name).otherwise(F.substr(digits, F.lit(1), F.length(value)))
+        syllables = [F.element_at(parts, octet(e, i) % 16 + 1) for i in range(8)]
+        return F.concat(*syllables[:4], F.when(e["attempt"] >= 3, F.concat(*syllables[4:])).otherwise(""))
+
+    def name(e: Column) -> Column:
+        cyrillic = F.concat(surname(e, "cyrillic"), F.when(e["value"].endswith("а"), "ова").otherwise("ов"))
+        return F.when(e["value"].rlike(r"\p{IsCyrillic}"), cyrillic).otherwise(surname(e, "latin"))
+
+    def surrogate(e: Column) -> Column:
+        address = F.concat_ws(".", (octet(e, 0) % 16 + 240).cast("string"), *[octet(e, i).cast("string") for i in (1, 2, 3)])  # a reserved range
+        account = F.concat(F.substr(e["value"], F.lit(1), F.lit(2)), like(F.substr(e["value"], F.lit(3)), e["digits"], e["letters"]))
+        secret = like(e["value"], e["digits"], F.translate(e["drawn"], "0123456789", "abcdefbcde"))
+        return (
+            F.when(e["kind"] == "email", email(e))
+            .when(e["kind"] == "ip", address)
+            .when(e["kind"] == "card", card(e))
+            .when(e["kind"] == "secret", secret)
+            .when(e["kind"] == "account", account)
+            .when(e["kind"] == "name", name(e))
+            .otherwise(F.substr(e["digits"], F.lit(1), F.length(e["value"])))
+        )
+
+    return _with(
+        entities,
+        drawn=lambda e: F.sha2(F.concat_ws("|", F.lit(key), e["kind"], e["value"], e["attempt"].cast("string")), 256),
+        digits=lambda e: F.translate(e["drawn"], "abcdef", "172839"),
+        letters=lambda e: F.translate(e["drawn"], "0123456789abcdef", "bcdfghjklmnprstv"),
+        more=lambda e: F.when(e["attempt"] >= 3, F.substr(e["letters"], F.lit(41), F.lit(8))).otherwise(""),  # room where short values run out
+        body=lambda e: F.substr(e["digits"], F.lit(1), F.length(e["value"]) - 1),
+        surrogate=surrogate,
     )
 
 
-def _written_like(core: Column, kind: Column, surrogate: Column) -> Column:
+def _written_like(e: Column) -> Column:
     """The surrogate in the layout of the text it replaces."""
     start = F.struct(F.lit("").alias("text"), F.lit(1).alias("at"))
-    step = lambda done, c: F.when(c.rlike("[0-9A-Za-z]"), F.struct(F.concat(done["text"], F.substr(surrogate, done["at"], F.lit(1))).alias("text"), (done["at"] + 1).alias("at"))).otherwise(
-        F.struct(F.concat(done["text"], c).alias("text"), done["at"].alias("at"))
-    )
-    laid = F.aggregate(F.split(core, ""), start, step, lambda done: done["text"])
-    name = F.when(core == F.upper(core), F.upper(surrogate)).otherwise(F.initcap(surrogate))
-    return F.when(kind.isin("phone", "card", "number", "account"), laid).when(kind == "name", name).otherwise(surrogate)
 
+    def step(done: Column, c: Column) -> Column:
+        swapped = c.rlike("[0-9A-Za-z]")
+        text = F.concat(done["text"], F.when(swapped, F.substr(e["surrogate"], done["at"], F.lit(1))).otherwise(c))
+        return F.struct(text.alias("text"), (done["at"] + swapped.cast("int")).alias("at"))
 
-def _renamed_lead(kind: Column, lead: Column, key: str) -> Column:
+    laid = F.aggregate(F.split(e["core"], ""), start, step, lambda done: done["text"])
+    name = F.when(e["core"] == F.upper(e["core"]), F.upper(e["surrogate"])).otherwise(F.initcap(e["surrogate"]))
+    return F.when(e["kind"].isin("phone", "card", "number", "account"), laid).when(e["kind"] == "name", name).otherwise(e["surrogate"])
+
+
+def _renamed_lead(e: Column, key: str) -> Column:
     """A given name becomes another of its list; every other lead stays."""
-    pairs = []
+    renamed = {}
     for (script, gender), names in GIVEN_NAMES.items():
         turn = 1 + int(hashlib.sha256(f"{key}|{script}|{gender}".encode()).hexdigest(), 16) % (len(names) - 1)
-        pairs += [F.lit(f"{text} ") for i, name in enumerate(names) for text in (name, names[(i + turn) % len(names)])]
-    return F.when(kind == "name", F.coalesce(F.element_at(F.create_map(*pairs), lead), lead)).otherwise(lead)
+        renamed |= {name: names[(i + turn) % len(names)] for i, name in enumerate(names)}
+    pairs = F.from_json(F.lit(json.dumps({f"{a} ": f"{b} " for a, b in renamed.items()})), "map<string,string>")
+    return F.when(e["kind"] == "name", F.coalesce(F.element_at(pairs, e["lead"]), e["lead"])).otherwise(e["lead"])
 
 
 def surrogate_attempts(values: DataFrame, key: str) -> DataFrame:
     """For distinct ``kind`` and ``value``: the ``attempt`` whose surrogate no other value has and no real value equals."""
     state = values.withColumn("attempt", F.lit(0))
     while True:
-        drawn = state.withColumn("surrogate", _surrogate(F.col("kind"), F.col("value"), F.col("attempt"), key))
+        drawn = state.withColumn("surrogate", _surrogates(F.array(F.struct("kind", "value", "attempt")), key)[0]["surrogate"])
         real = values.select(F.col("kind").alias("__kind"), F.col("value").alias("__value"))
         first = Window.partitionBy("kind", "surrogate").orderBy("attempt", "value")
         judged = drawn.join(real, (F.col("kind") == F.col("__kind")) & (F.col("surrogate") == F.col("__value")), "left").withColumn(
@@ -145,22 +201,19 @@ def replace_private_data(docs: DataFrame, key: str, id_column: str = "doc_id", t
     Rows with null or repeated ids are replaced like all others.
     """
     found = F.regexp_extract_all(text, F.lit(PRIVATE), F.lit(0))
-    entities = docs.select(id_column, F.explode(F.array_distinct(found)).alias("found")).select(id_column, _entity(F.col("found")).alias("e"))
+    entities = docs.select(F.col(id_column).alias("__id"), F.explode(_entities(F.array_distinct(found))).alias("e"))
     # Stored once: a few values per text that has any, read again for the clashes.
-    mentions = entities.select(F.col(id_column).alias("__id"), "e.kind", "e.value").distinct().checkpoint()
+    mentions = entities.select("__id", "e.kind", "e.value").distinct().checkpoint()
     again = surrogate_attempts(mentions.select("kind", "value").distinct(), key).filter("attempt > 0")
     by_text = mentions.join(again, ["kind", "value"]).groupBy("__id").agg(
         F.map_from_entries(F.collect_list(F.struct(F.concat_ws("|", "kind", "value"), "attempt"))).alias("__attempts")
-    )
+    ).checkpoint()
     known = docs.join(broadcast_if_small(by_text, BROADCAST_ROWS), F.col(id_column).eqNullSafe(F.col("__id")), "left").withColumn("__found", found)
-
-    def stand_in(match: Column) -> Column:
-        e = _entity(match)
-        attempt = F.coalesce(F.element_at("__attempts", F.concat_ws("|", e["kind"], e["value"])), F.lit(0))
-        return F.concat(_renamed_lead(e["kind"], e["lead"], key), _written_like(e["core"], e["kind"], _surrogate(e["kind"], e["value"], attempt, key)))
-
-    between = F.split(text, PRIVATE, -1)
-    joined = F.array_join(F.zip_with(between, F.transform("__found", stand_in), lambda gap, new: F.concat(gap, F.coalesce(new, F.lit("")))), "")
+    drawn = _surrogates(
+        _with(_entities(F.col("__found")), attempt=lambda e: F.coalesce(F.element_at("__attempts", F.concat_ws("|", e["kind"], e["value"])), F.lit(0))), key
+    )
+    stand_ins = F.transform(drawn, lambda e: F.concat(_renamed_lead(e, key), _written_like(e)))
+    joined = F.array_join(F.zip_with(F.split(text, PRIVATE, -1), stand_ins, lambda gap, new: F.concat(gap, F.coalesce(new, F.lit("")))), "")
     changed = F.when(F.size("__found") > 0, joined).otherwise(F.col(text))
     return known.select(*[changed.alias(c) if c == text else F.col(c) for c in docs.columns])
 
