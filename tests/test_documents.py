@@ -91,12 +91,12 @@ def _made_up_ride(spark, batch, status, passengers, stops):
 def test_ride_merged_again_replaces_children(spark):
     store = TableStore.fresh(spark, session.run_folder(spark, "test-rides"), "tripmart_test")
     loader = d.RideLoader(store)
-    loader.merge(_made_up_ride(spark, 1, "booked", [("Jack", 4.9), ("Jill", 4.8)], [(1.0, 2.0), (3.0, 4.0)]))
+    loader.merge(_made_up_ride(spark, 1, "booked", [("Rider A", 2.5), ("Rider B", 3.0)], [(10.0, 20.0), (11.0, 21.0)]))
     rows = d.rejoin_children(store.read("rides"), loader.child("passengers"), loader.child("stops")).collect()
     assert len(rows) == 4
-    loader.merge(_made_up_ride(spark, 2, "cancelled", [("Jack", 4.4), ("Jill", 3.6)], []))
-    assert [r.payment__status for r in store.read("rides").collect()] == ["cancelled"]
-    assert sorted(r.rating for r in loader.child("passengers").collect()) == [3.6, 4.4]
+    loader.merge(_made_up_ride(spark, 2, "no_show", [("Rider A", 1.5), ("Rider C", 5.0)], []))
+    assert [r.payment__status for r in store.read("rides").collect()] == ["no_show"]
+    assert sorted(r.rating for r in loader.child("passengers").collect()) == [1.5, 5.0]
     assert loader.child("stops").count() == 0
     rows = d.rejoin_children(store.read("rides"), loader.child("passengers"), loader.child("stops")).collect()
     assert len(rows) == 2 and all(r.stop_position is None for r in rows)

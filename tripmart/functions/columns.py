@@ -92,7 +92,7 @@ def positive(c: str | Column) -> Column:
     return F.coalesce((c > 0) & ~F.isnan(c), F.lit(False))
 
 
-def exact_mean(c: str | Column) -> Column:
-    """Mean of the non-NULL values as a double: the exact sum divided by the count."""
+def plain_mean(c: str | Column) -> Column:
+    """Mean of the non-NULL values as a double: their sum divided by their count."""
     c = _col(c)
     return (F.sum(c).cast("double") / F.nullif(F.count(c), F.lit(0))).cast("double")

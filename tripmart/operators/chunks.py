@@ -3,8 +3,8 @@
 The step's own module is shipped to the Python workers by value, so the
 workers need no copy of this package on their path.
 
-The rows stay in their Spark partitions; Arrow hands them to the Python
-worker in batches of at most ``chunk_rows`` rows, so memory per call is
+The rows stay in their Spark partitions; the batches that Arrow hands to the
+Python worker are cut to at most ``chunk_rows`` rows, so memory per call is
 bounded however large a partition is.
 """
 
@@ -18,7 +18,6 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
-BATCH_SETTING = "spark.sql.execution.arrow.maxRecordsPerBatch"
 
 
 class ChunkTooLarge(RuntimeError):
@@ -44,6 +43,4 @@ def map_chunks(
     module = sys.modules.get(getattr(fn, "__module__", ""), None)
     if module is not None and module.__name__.split(".")[0] == __name__.split(".")[0]:
         cloudpickle.register_pickle_by_value(module)
-    spark = df.sparkSession
-    spark.conf.set(BATCH_SETTING, str(chunk_rows))
     return df.mapInPandas(run, schema)

@@ -214,7 +214,7 @@ def current_versions(history: DataFrame) -> DataFrame:
     latest = latest_per_key(history, RIDER_KEY, RIDER_VERSION)
     return latest.join(counts, RIDER_KEY).select(
         RIDER_KEY,
-        F.col(RIDER_VERSION).alias("current_batch_no"),
+        F.col(RIDER_VERSION).cast("bigint").alias("current_batch_no"),
         "versions",
         "name",
         "age",

@@ -12,13 +12,15 @@ folders and the location statistics of each file stay tight.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripmart import session
 from tripmart.functions.periods import file_month, file_year
 from tripmart.sinks.parquet import write_partitioned
-from tripmart.sinks.warehouse import create_database, register_external_table
+from tripmart.sinks.warehouse import create_database, register_external_table, repoint_table
 from tripmart.sources.lake import list_data_files
 
 PICKUP_COLUMNS = {"green": "lpep_pickup_datetime", "yellow": "tpep_pickup_datetime", "fhvhv": "pickup_datetime"}
@@ -135,11 +137,14 @@ class DatePartitionedGreen:
         return f"`{self.database}`.`{self.table}`"
 
     def store(self) -> DataFrame:
+        """Write a new version in full, then give it the table's name."""
         create_database(self.spark, self.database)
-        self.spark.sql(f"DROP TABLE IF EXISTS {self.qualified}")
+        version = f"v_{uuid.uuid4().hex[:12]}"
+        written = f"{self.table}_{version}"
         partition_and_cluster(
-            self.plain(), self.path, "lpep_pickup_datetime", "pickup_date", ["PULocationID"], table=self.qualified
+            self.plain(), f"{self.path}/{version}", "lpep_pickup_datetime", "pickup_date", ["PULocationID"], table=f"`{self.database}`.`{written}`"
         )
+        repoint_table(self.spark, self.database, written, self.table)
         return self.partitioned()
 
     def partitioned(self) -> DataFrame:

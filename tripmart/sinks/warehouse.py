@@ -23,12 +23,19 @@ def store_table(df: DataFrame, database: str, name: str, root: str, partition_by
     """Create or replace ``database.name`` with the rows of ``df``; return the stored table."""
     spark = df.sparkSession
     create_database(spark, database)
-    location = f"{root.rstrip('/')}/{database}/{name}/v-{uuid.uuid4().hex[:12]}"
-    writer = df.write.mode("overwrite").format("parquet").option("path", location)
+    version = f"v_{uuid.uuid4().hex[:12]}"
+    written = f"{name}_{version}"
+    writer = df.write.format("parquet").option("path", f"{root.rstrip('/')}/{database}/{name}/{version}")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
+    writer.saveAsTable(f"`{database}`.`{written}`")
+    return repoint_table(spark, database, written, name)
+
+
+def repoint_table(spark: SparkSession, database: str, written: str, name: str) -> DataFrame:
+    """Give the completely written external table ``written`` the name ``name``, in place of an older one."""
     spark.sql(f"DROP TABLE IF EXISTS `{database}`.`{name}`")
-    writer.saveAsTable(f"`{database}`.`{name}`")
+    spark.sql(f"ALTER TABLE `{database}`.`{written}` RENAME TO `{database}`.`{name}`")
     return spark.table(f"`{database}`.`{name}`")
 
 

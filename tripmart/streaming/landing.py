@@ -93,9 +93,11 @@ def stream_ride_merges(
 ) -> RideLoader:
     """Merge ride document batches into the rides tables as they arrive, one file per micro-batch.
 
-    The last applied micro-batch id is recorded in the store; a replayed batch
-    is skipped, and the merge itself is version-aware, so applying a batch
-    twice changes nothing either way.
+    The micro-batches applied are recorded in the store for each stream, which
+    its checkpoint folder names: a replayed batch is skipped, and a stream with
+    a new checkpoint, whose ids start again, loads all its batches. The merge
+    itself is version-aware, so applying a batch twice changes nothing either
+    way.
     """
     loader = RideLoader(store)
     stream = spark.readStream.schema(schema_ddl).option("maxFilesPerTrigger", 1).parquet(incoming)
@@ -103,14 +105,14 @@ def stream_ride_merges(
     def applied() -> int:
         if not store.exists("_applied_batches"):
             return -1
-        last = store.read("_applied_batches").agg(F.max("batch_id")).first()[0]
+        last = store.read("_applied_batches").filter(F.col("stream") == checkpoint).agg(F.max("batch_id")).first()[0]
         return -1 if last is None else last
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         if batch_id <= applied():
             return
         loader.merge(batch)
-        store.append("_applied_batches", spark.range(1).select(F.lit(batch_id).cast("bigint").alias("batch_id")))
+        store.append("_applied_batches", spark.range(1).select(F.lit(checkpoint).alias("stream"), F.lit(batch_id).cast("bigint").alias("batch_id")))
 
     _run(stream.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint))
     return loader

@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.datasource import DataSource, DataSourceReader, DataSourceStreamReader, InputPartition
 
+from tripmart.functions.strict_json import is_json
 from tripmart.plans.ingest import page_records
 
 PAGE_SCHEMA = "feed_id bigint, page_no int, body string"
@@ -50,7 +51,7 @@ class FolderPages:
 
 
 def is_empty_page(body: str) -> bool:
-    return body.strip() == "[]"
+    return "".join(body.split()) == "[]"
 
 
 class PageRange(InputPartition):
@@ -140,8 +141,7 @@ def register(spark: SparkSession) -> None:
 
 def checked_records(pages: DataFrame) -> DataFrame:
     """Records of raw pages; a body that is not a JSON array fails the stream."""
-    parsed = F.try_parse_json(F.trim(F.col("body")))
-    ok = F.coalesce(parsed.isNotNull() & F.schema_of_variant(parsed).startswith("ARRAY"), F.lit(False))
+    ok = is_json(F.col("body"), "ARRAY")
     guarded = pages.withColumn(
         "body",
         F.when(ok, F.col("body")).otherwise(
