@@ -40,7 +40,7 @@ class WordEncoder:
     table remembers; it changes memory and speed, never the ids.
     """
 
-    def __init__(self, encode: Callable[[str], Iterable[int]], limit: int = 400_000):
+    def __init__(self, encode: Callable[[str], Iterable[int]], limit: int = 1_000_000):
         self.encode = encode
         self.leading = _Seen(encode, "", limit)
         self.spaced = _Seen(encode, " ", limit)
