@@ -149,3 +149,48 @@ def test_made_up_people_known_answers(spark):
 
 def test_promote_matches_oracle(spark, sf001):
     assert_matches_sql(d.run_rides_promote_timestamps(spark, sf001), sf001, d.RIDES_PROMOTE_TIMESTAMPS_SQL)
+
+
+def test_ride_status_history(spark, sf001, odd):
+    for tables in (sf001, odd):
+        assert_matches_sql(d.run_ride_status_history(spark, tables), tables, d.RIDE_STATUS_HISTORY_SQL)
+
+
+def test_small_merge_leaves_other_folders_alone(spark):
+    # Made-up rides, each with one stop.
+    def rides(batch, ids, status):
+        return spark.range(1).select(
+            F.explode(F.lit(ids)).alias("n")
+        ).selectExpr(
+            f"{batch}L AS batch_id",
+            "concat('ride-', n) AS record_hash",
+            f"named_struct('status', '{status}') AS Payment",
+            "CAST(array() AS array<struct<name:string,rating:double>>) AS passengers",
+            "array(named_struct('lon', CAST(n AS double), 'lat', 1.5D)) AS Stops",
+        )
+
+    def files(name):
+        return set(store.read(name).inputFiles())
+
+    store = TableStore.fresh(spark, session.run_folder(spark, "test-folders"), "tripmart_test")
+    loader = d.RideLoader(store)
+    loader.merge(rides(1, list(range(200)), "booked"))
+    before = {name: files(name) for name in ("rides", "rides__stops")}
+    loader.merge(rides(2, [7], "completed"))
+    for name, old in before.items():
+        assert len(old) >= store.key_folders - 2
+        assert len(old - files(name)) == 1 and len(files(name) - old) == 1
+    status = {r.record_hash: r.payment__status for r in store.read("rides").collect()}
+    assert len(status) == 200 and [k for k, v in status.items() if v == "completed"] == ["ride-7"]
+    assert loader.child("stops").count() == 200
+    # An older batch wins no key, so it writes nothing.
+    now = files("rides")
+    loader.merge(rides(1, [7, 8], "booked").filter("record_hash = 'ride-7'"))
+    assert files("rides") == now
+    with pytest.raises(ValueError):
+        store.append("rides", store.read("rides"))
+
+
+def test_current_version_types(spark, sf001):
+    types = dict(d.run_riders_current_versions(spark, sf001).dtypes)
+    assert types["current_batch_no"] == types["versions"] == "bigint"

@@ -173,3 +173,14 @@ def test_warehouse_elt_and_rerun_one_month(spark, sf001):
     assert again == first
     landed = spark.read.parquet(f"{job.lake}/green")
     assert "vendor_id" in landed.columns and "pu_location_id" in landed.columns
+
+
+def test_fact_trip_losses(spark, sf001, odd):
+    for tables in (sf001, odd):
+        assert_matches_sql(models.run_fact_trip_losses(spark, tables), tables, models.FACT_TRIP_LOSSES_SQL)
+
+
+def test_staging_reads_staged_columns_only(spark, sf001):
+    plan = models.run_stage_yellow_trips(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    assert "VendorID" in plan
+    assert not [c for c in ("airport_fee", "source_file", "congestion_surcharge") if c in plan]

@@ -115,3 +115,8 @@ def test_fact_checks_and_cap(spark, sf001):
     capped = models.run_fact_trips_test_cap(spark, sf001).collect()
     assert len(capped) == 100
     assert len({(r.service_type, r.trip_id) for r in capped}) == 100
+
+
+def test_route_travel_times(spark, sf001, odd):
+    for tables in (sf001, odd):
+        assert_matches_sql(questions.run_route_travel_times(spark, tables), tables, questions.ROUTE_TRAVEL_TIMES_SQL)

@@ -93,3 +93,27 @@ def test_report_plans_aggregate_before_the_shuffle(spark, sf001):
     assert "Python" not in plan
     scan = [line for line in plan.splitlines() if "FileScan parquet" in line][0]
     assert "PULocationID" in scan and "fare_amount" not in scan
+
+
+def test_slots_keep_rows_without_a_folder_value(spark):
+    from tripmart.sinks.parquet import spread_into_slots
+
+    df = spark.createDataFrame([(None, i) for i in range(7)] + [("a", 1)], "k string, i int")
+    assert sorted(r.i for r in spread_into_slots(df, ["k"], 3).collect()) == [0, 1, 1, 2, 3, 4, 5, 6]
+
+
+def test_months_with_different_types_read_as_one(spark):
+    from tripmart import session
+
+    root = session.run_folder(spark, "test-drift")
+    months = {"01": "bigint", "02": "double", "03": "bigint"}
+    for month, kind in months.items():
+        spark.sql(
+            f"""SELECT CAST(2 AS {kind}) AS VendorID, CAST(74 AS {kind}) AS PULocationID,
+            TIMESTAMP_NTZ '2022-{month}-05 10:00:00' AS lpep_pickup_datetime, TIMESTAMP_NTZ '2022-{month}-05 10:09:00' AS lpep_dropoff_datetime"""
+        ).write.parquet(f"{root}/{month}")
+    trips = reports.read_conformed(spark, [f"{root}/{m}" for m in months], "green")
+    assert dict(trips.dtypes)["PULocationID"] == "int"
+    assert [tuple(r) for r in trips.select("VendorID", "PULocationID").collect()] == [(2, 74)] * 3
+    # One scan for each schema, not for each month.
+    assert trips._jdf.queryExecution().executedPlan().toString().count("FileScan parquet") == 2

@@ -7,6 +7,11 @@ table can be rebuilt from a query that reads its previous version and a
 reader never sees a half-written table. Append adds files to the table's
 folder and widens the table's schema when a batch brings a new column.
 
+A merged table is filed into folders by a hash of its key. A merge reads and
+rewrites only the folders that hold a key of the batch; all others keep their
+files, so a small batch costs little however large the table is. The files
+that a merge replaces stay below the store's root, for readers still at work.
+
 Merges are version-aware: a stored row is replaced only by an incoming row
 with the same key and an equal or newer version, so merging a batch a second
 time, or an older batch after a newer one, changes nothing.
@@ -18,7 +23,10 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tripmart.sinks.warehouse import create_database
+from tripmart.sinks.parquet import write_partitioned
+from tripmart.sinks.warehouse import create_database, repoint_table
+
+FOLDER_COLUMN = "key_folder"
 
 
 class MergeKeyError(ValueError):
@@ -30,10 +38,15 @@ def _quoted(db: str, name: str) -> str:
 
 
 class TableStore:
-    """Tables of one dataset under ``root``, named in catalog database ``database``."""
+    """Tables of one dataset under ``root``, named in catalog database ``database``.
+
+    ``key_folders`` is the number of folders of a merged table. Choose it so that
+    a folder holds a few files; it stays the same for as long as the table lives.
+    """
 
-    def __init__(self, spark: SparkSession, root: str, database: str):
+    def __init__(self, spark: SparkSession, root: str, database: str, key_folders: int = 32):
         self.spark = spark
+        self.key_folders = key_folders
         self.root = root.rstrip("/")
         self.database = database
         create_database(spark, database)
@@ -48,9 +61,56 @@ class TableStore:
     def exists(self, name: str) -> bool:
         return self.spark.catalog.tableExists(f"{self.database}.{name}")
 
-    def read(self, name: str) -> DataFrame:
+    def read(self, name: str, folders: list[int] | None = None) -> DataFrame:
+        """The table's rows; of a merged table, only those in ``folders`` if given."""
         self.spark.catalog.refreshTable(f"{self.database}.{name}")
-        return self.spark.table(_quoted(self.database, name))
+        table = self.spark.table(_quoted(self.database, name))
+        if folders is not None:
+            table = table.filter(F.col(FOLDER_COLUMN).isin(folders))
+        return table.drop(FOLDER_COLUMN)
+
+    def folder_versions(self, name: str) -> dict[int, str]:
+        """Which version of each key folder a merged table holds; empty for any other table."""
+        if not self.exists(name):
+            return {}
+        properties = self.spark.sql(f"SHOW TBLPROPERTIES {_quoted(self.database, name)}").collect()
+        versions = {int(r.key.rsplit(".", 1)[1]): r.value for r in properties if r.key.startswith(f"{FOLDER_COLUMN}.")}
+        if versions and len(versions) != self.key_folders:
+            raise ValueError(f"table {name!r} has {len(versions)} key folders, not {self.key_folders}")
+        return versions
+
+    def touched_folders(self, name: str, keys: DataFrame, key: str) -> list[int] | None:
+        """The folders of a merged table in which ``keys`` belong; None if the table has no such folders."""
+        if not self.folder_versions(name):
+            return None
+        return sorted(r[0] for r in keys.select(self._folder(key)).distinct().collect())
+
+    def _folder(self, key: str):
+        return F.pmod(F.xxhash64(key), F.lit(self.key_folders)).cast("int").alias(FOLDER_COLUMN)
+
+    def replace_folders(self, name: str, df: DataFrame, key: str, folders: list[int] | None = None) -> DataFrame:
+        """Make ``df`` the only rows of the table's ``folders`` (None: of the whole table).
+
+        The new files are written in full before the table's name points to them.
+        """
+        version = f"v_{uuid.uuid4().hex[:12]}"
+        location = f"{self.root}/{name}"
+        write_partitioned(df.select("*", self._folder(key)), f"{location}/{version}", [FOLDER_COLUMN])
+        versions = {} if folders is None else self.folder_versions(name)
+        versions |= dict.fromkeys(range(self.key_folders) if folders is None else folders, version)
+        written = f"{name}_{version}"
+        ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema.fields)
+        properties = ", ".join(f"'{FOLDER_COLUMN}.{n}' = '{v}'" for n, v in versions.items())
+        self.spark.sql(
+            f"CREATE TABLE {_quoted(self.database, written)} ({ddl}, {FOLDER_COLUMN} int) USING parquet "
+            f"PARTITIONED BY ({FOLDER_COLUMN}) LOCATION '{location}' TBLPROPERTIES ({properties})"
+        )
+        places = " ".join(
+            f"PARTITION ({FOLDER_COLUMN} = {n}) LOCATION '{location}/{v}/{FOLDER_COLUMN}={n}'" for n, v in versions.items()
+        )
+        self.spark.sql(f"ALTER TABLE {_quoted(self.database, written)} ADD {places}")
+        repoint_table(self.spark, self.database, written, name)
+        return self.read(name)
 
     def replace(self, name: str, df: DataFrame) -> DataFrame:
         """Make ``df`` the table's only rows."""
@@ -62,9 +122,14 @@ class TableStore:
         return self.read(name)
 
     def append(self, name: str, df: DataFrame) -> DataFrame:
-        """Add the rows of ``df``, keeping every stored row; a new column is NULL in older rows."""
+        """Add the rows of ``df``, keeping every stored row; a new column is NULL in older rows.
+
+        A merged table takes new rows by merging alone.
+        """
         if not self.exists(name):
             return self.replace(name, df)
+        if self.folder_versions(name):
+            raise ValueError(f"table {name!r} is merged on a key; appending could repeat keys")
         stored = self.read(name)
         new_cols = [f for f in df.schema.fields if f.name not in stored.columns]
         if new_cols:
@@ -142,13 +207,7 @@ def merge_rows(stored: DataFrame | None, incoming: DataFrame, key: str, winners:
 def merge_table(store: TableStore, name: str, batch: DataFrame, key: str | None, version: str) -> DataFrame:
     """Upsert ``batch`` into table ``name`` on ``key``; rows of other keys stay."""
     key = check_key(batch, key)
-    one = latest_per_key(batch, key, version)
-    stored = store.read(name) if store.exists(name) else None
-    winners = incoming_winners(stored, one, key, version)
-    merged = merge_rows(stored, one, key, winners)
-    if stored is not None:
-        merged = merged.select(*stored.columns, *[c for c in merged.columns if c not in stored.columns])
-    return store.replace(name, merged)
+    return merge_nested(store, name, latest_per_key(batch, key, version), {}, key, version)
 
 
 def merge_nested(
@@ -164,17 +223,18 @@ def merge_nested(
     ``root`` holds one row per key already; ``children`` maps a child table
     suffix to rows keyed by ``key``. A merged key loses all its stored
     children before its new ones are added, so a list that shrank or emptied
-    leaves no stale rows.
+    leaves no stale rows. Only the key folders of merged keys are rewritten.
     """
     key = check_key(root, key)
-    stored = store.read(name) if store.exists(name) else None
+    stored = store.read(name, store.touched_folders(name, root, key)) if store.exists(name) else None
     # The winning keys decide the root and every child table; a reliable
     # checkpoint fixes them once, cut from the tables being replaced.
     winners = incoming_winners(stored, root, key, version).checkpoint(eager=True)
-    out = store.replace(name, merge_rows(stored, root, key, winners))
-    for suffix, rows in children.items():
-        child = f"{name}__{suffix}"
-        old = store.read(child) if store.exists(child) else None
-        store.replace(child, merge_rows(old, rows, key, winners))
-    return out
-
+    for table, rows in {name: root, **{f"{name}__{suffix}": rows for suffix, rows in children.items()}}.items():
+        touched = store.touched_folders(table, winners, key)
+        if touched == []:
+            continue
+        old = store.read(table, touched) if store.exists(table) else None
+        merged = merge_rows(old, rows, key, winners)
+        store.replace_folders(table, merged, key, touched)
+    return store.read(name)

@@ -12,7 +12,7 @@ history partitioned by batch from which each rider's current version is read.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tripmart import session
@@ -130,6 +130,36 @@ def run_ride_stops_merged(spark: SparkSession, tables_dir: str) -> DataFrame:
     return merged_rides(spark, tables_dir).child("stops")
 
 
+def ride_status_history(docs: DataFrame) -> DataFrame:
+    """Each ride's payment status over time: one row per period in which it stayed the same.
+
+    A ride's status in a batch is that of its latest extraction, or the greatest
+    text if those tie. A period runs from the first batch that brought the
+    status to the first batch that brought another; the last one is current.
+    """
+    in_batch = docs.groupBy(RIDE_KEY, RIDE_VERSION).agg(
+        F.max(F.struct("extracted_at", F.col("Payment.status").alias("status")))["status"].alias("status")
+    )
+    by_batch = Window.partitionBy(RIDE_KEY).orderBy(RIDE_VERSION)
+    starts = in_batch.select(
+        "*", F.row_number().over(by_batch).alias("__nth"), F.lag("status").over(by_batch).alias("__before")
+    ).filter((F.col("__nth") == 1) | ~F.col("status").eqNullSafe(F.col("__before")))
+    next_from = F.lead(RIDE_VERSION).over(by_batch)
+    return starts.select(
+        RIDE_KEY,
+        F.row_number().over(by_batch).alias("version"),
+        "status",
+        F.col(RIDE_VERSION).alias("valid_from_batch"),
+        next_from.alias("valid_to_batch"),
+        next_from.isNull().alias("is_current"),
+    )
+
+
+def run_ride_status_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Audit trail of each ride's payment status, stored as a table."""
+    return _store(spark, "ride-status").replace("ride_status_history", ride_status_history(_documents(spark, tables_dir)))
+
+
 def rejoin_children(rides: DataFrame, passengers: DataFrame, stops: DataFrame) -> DataFrame:
     """Left-join rides to passengers and to stops on the ride key; children multiply."""
     p = passengers.select(
@@ -285,6 +315,22 @@ LEFT JOIN ({RIDE_PASSENGERS_MERGED_SQL}) p ON r.record_hash = p.record_hash
 LEFT JOIN ({RIDE_STOPS_MERGED_SQL}) s ON r.record_hash = s.record_hash
 """
 
+RIDE_STATUS_HISTORY_SQL = """
+WITH in_batch AS (
+  SELECT record_hash, batch_id, Payment.status AS status FROM ride_documents
+  QUALIFY ROW_NUMBER() OVER (
+    PARTITION BY record_hash, batch_id ORDER BY extracted_at DESC NULLS LAST, Payment.status DESC NULLS LAST) = 1
+), changed AS (
+  SELECT * FROM in_batch
+  WINDOW ride AS (PARTITION BY record_hash ORDER BY batch_id)
+  QUALIFY ROW_NUMBER() OVER ride = 1 OR status IS DISTINCT FROM LAG(status) OVER ride
+)
+SELECT record_hash, CAST(ROW_NUMBER() OVER ride AS INTEGER) AS version, status, batch_id AS valid_from_batch,
+       LEAD(batch_id) OVER ride AS valid_to_batch, LEAD(batch_id) OVER ride IS NULL AS is_current
+FROM changed
+WINDOW ride AS (PARTITION BY record_hash ORDER BY batch_id)
+"""
+
 RIDERS_REPLACE_SQL = """
 SELECT batch_no, ID AS id, Name AS name, Age AS age, City AS city, Occupation AS occupation
 FROM rider_batches WHERE batch_no = (SELECT MAX(batch_no) FROM rider_batches)

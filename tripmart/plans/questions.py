@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tripmart import session
-from tripmart.functions.columns import PAYMENT_TYPE_LABELS, PAYMENT_TYPE_OTHER, positive, round_to_long
+from tripmart.functions.columns import PAYMENT_TYPE_LABELS, PAYMENT_TYPE_OTHER, nan_to_null, positive, round_to_long
 from tripmart.functions.json_amounts import json_object_total, two_decimals
 from tripmart.functions.periods import (
     file_period,
@@ -24,7 +24,7 @@ from tripmart.functions.periods import (
     month_padded,
 )
 from tripmart.operators.quality import duplicate_values, failing_rows
-from tripmart.operators.relational import broadcast_if_small
+from tripmart.operators.relational import broadcast_if_small, join_dimension_roles
 from tripmart.plans.reports import BatchReports
 
 # Parameters of the questions, as asked.
@@ -55,6 +55,56 @@ def _read(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return session.read_table(session.prepare(spark), tables_dir, name)
 
 
+def values_at(rows: DataFrame, keys: list[str], value: str, shares: dict[str, tuple[int, int]]) -> DataFrame:
+    """Per key, ``rows`` with a value, and the value at position floor(n * a / b) from 0 for each share (a, b).
+
+    Equal values are counted before they are sorted, so a busy key costs its
+    distinct values, not its rows.
+    """
+    counted = rows.filter(F.col(value).isNotNull()).groupBy(*keys, value).agg(F.count(F.lit(1)).alias("__n"))
+    one_key = Window.partitionBy(*keys)
+    ranked = counted.select(
+        "*", F.sum("__n").over(one_key.orderBy(value)).alias("__upto"), F.sum("__n").over(one_key).alias("__all")
+    )
+    picked = [F.min(F.when(F.expr(f"__upto > __all * {a} div {b}"), F.col(value))).alias(name) for name, (a, b) in shares.items()]
+    return ranked.groupBy(*keys).agg(F.first("__all").alias("rows"), *picked)
+
+
+def route_travel_times(green: DataFrame, yellow: DataFrame, zones: DataFrame) -> DataFrame:
+    """Median and 90th percentile of minutes, and median price, for every pair of zones with trips that end after they start."""
+    keys = ["pickup_location_id", "dropoff_location_id"]
+
+    def timed(trips: DataFrame, pickup: str, dropoff: str) -> DataFrame:
+        return trips.filter(F.col(dropoff) > F.col(pickup)).select(
+            F.col("PULocationID").cast("bigint").alias(keys[0]),
+            F.col("DOLocationID").cast("bigint").alias(keys[1]),
+            (F.unix_micros(F.col(dropoff).cast("timestamp")) - F.unix_micros(F.col(pickup).cast("timestamp"))).alias("micros"),
+            nan_to_null("total_amount").alias("amount"),
+        )
+
+    trips = timed(green, "lpep_pickup_datetime", "lpep_dropoff_datetime").unionByName(
+        timed(yellow, "tpep_pickup_datetime", "tpep_dropoff_datetime")
+    )
+    times = values_at(trips, keys, "micros", {"median": (1, 2), "p90": (9, 10)})
+    prices = values_at(trips, keys, "amount", {"median_total_amount": (1, 2)}).drop("rows")
+    # Stacked and grouped rather than joined, so that pairs with an unknown end meet too.
+    routes = times.unionByName(prices, allowMissingColumns=True).groupBy(*keys).agg(
+        F.max("rows").alias("trips"),
+        (F.max("median") / 1e6 / 60).alias("median_minutes"),
+        (F.max("p90") / 1e6 / 60).alias("p90_minutes"),
+        F.max("median_total_amount").alias("median_total_amount"),
+    )
+    named = join_dimension_roles(
+        routes, broadcast_if_small(zones, ZONE_BROADCAST_LIMIT), "location_id", {"pickup": keys[0], "dropoff": keys[1]}, ["zone"], "left"
+    )
+    return named.select(*keys, "pickup_zone", "dropoff_zone", "trips", "median_minutes", "p90_minutes", "median_total_amount")
+
+
+def run_route_travel_times(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Typical travel time and price between every pair of zones."""
+    return route_travel_times(*[_read(spark, tables_dir, t) for t in ("green_trips", "yellow_trips", "taxi_zones")])
+
+
 def trip_row_counts(tables: dict[str, DataFrame]) -> DataFrame:
     """Rows per table."""
     parts = [df.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(n).alias("source"), "row_count") for n, df in tables.items()]
@@ -246,6 +296,23 @@ def run_payment_type_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 # Oracle SQL (DuckDB dialect, raw tables as views).
+ROUTE_TRAVEL_TIMES_SQL = """
+WITH raw AS (
+  SELECT PULocationID AS p, DOLocationID AS d, lpep_pickup_datetime AS t0, lpep_dropoff_datetime AS t1, total_amount FROM green_trips
+  UNION ALL SELECT PULocationID, DOLocationID, tpep_pickup_datetime, tpep_dropoff_datetime, total_amount FROM yellow_trips
+), trips AS (
+  SELECT p, d, (epoch_us(t1) - epoch_us(t0)) / 6e7 AS minutes,
+         CASE WHEN lower(CAST(total_amount AS VARCHAR)) <> 'nan' THEN total_amount END AS amount
+  FROM raw WHERE t1 > t0
+), routes AS (
+  SELECT p, d, COUNT(*) AS trips, COUNT(amount) AS priced, list_sort(list(minutes)) AS m,
+         list_sort(list(amount) FILTER (amount IS NOT NULL)) AS a
+  FROM trips GROUP BY 1, 2
+)
+SELECT p AS pickup_location_id, d AS dropoff_location_id, z.zone AS pickup_zone, y.zone AS dropoff_zone, trips,
+       m[trips // 2 + 1] AS median_minutes, m[trips * 9 // 10 + 1] AS p90_minutes, a[priced // 2 + 1] AS median_total_amount
+FROM routes LEFT JOIN taxi_zones z ON p = z.location_id LEFT JOIN taxi_zones y ON d = y.location_id
+"""
 TRIP_ROW_COUNTS_SQL = """
 SELECT 'green_trips' AS source, COUNT(*) AS row_count FROM green_trips
 UNION ALL SELECT 'yellow_trips', COUNT(*) FROM yellow_trips

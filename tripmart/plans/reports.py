@@ -22,7 +22,7 @@ from tripmart import session
 from tripmart.functions.columns import hour_start, month_start, truncate_to_int
 from tripmart.functions.periods import file_month, file_year
 from tripmart.operators.relational import union_common_columns
-from tripmart.sinks.parquet import write_files, write_files_per_folder
+from tripmart.sinks.parquet import write_files, write_files_per_folder, write_partitioned
 
 TIME_COLUMNS = {
     "green": ("lpep_pickup_datetime", "lpep_dropoff_datetime"),
@@ -48,6 +48,33 @@ CONFORMED_TYPES = {
     "congestion_surcharge": "double",
 }
 
+# Columns of both services' stored monthly files.
+CONFORMED_MONTH_COLUMNS = [
+    "service_type",
+    "VendorID",
+    "pickup_datetime",
+    "dropoff_datetime",
+    "store_and_fwd_flag",
+    "RatecodeID",
+    "PULocationID",
+    "DOLocationID",
+    "passenger_count",
+    "trip_distance",
+    "fare_amount",
+    "extra",
+    "mta_tax",
+    "tip_amount",
+    "tolls_amount",
+    "ehail_fee",
+    "improvement_surcharge",
+    "total_amount",
+    "payment_type",
+    "trip_type",
+    "congestion_surcharge",
+    "airport_fee",
+    "source_file",
+]
+
 REPORT_MONEY = [
     ("fare", "fare_amount"),
     ("extra", "extra"),
@@ -92,14 +119,35 @@ def conform_service(raw: DataFrame, service: str) -> DataFrame:
 
 
 def read_conformed(spark: SparkSession, paths: list[str], service: str) -> DataFrame:
-    """Read monthly files whose column types differ, conforming each before stacking."""
+    """Read monthly files whose column types differ as one table.
+
+    Files of equal schema are read together, so the plan grows with the number
+    of schemas and not with the number of months.
+    """
+    by_schema: dict[str, list[str]] = {}
+    for path in paths:
+        by_schema.setdefault(spark.read.parquet(path).schema.json(), []).append(path)
     out = None
-    for p in paths:
-        part = conform_service(spark.read.parquet(p), service)
+    for same in by_schema.values():
+        part = conform_service(spark.read.parquet(*same), service)
         out = part if out is None else out.unionByName(part, allowMissingColumns=True)
     return out
 
 
+def conform_months(spark: SparkSession, files: Mapping[str, list[str]], lake: str) -> DataFrame:
+    """Store each service's monthly ``files`` with one schema, by service and file month; return the stored trips.
+
+    Columns that a service lacks are NULL in its rows.
+    """
+    stacked = None
+    for service, paths in files.items():
+        trips = read_conformed(spark, paths, service).withColumn("service_type", F.lit(service))
+        stacked = trips if stacked is None else stacked.unionByName(trips, allowMissingColumns=True)
+    dated = stacked.withColumn("year", file_year("source_file")).withColumn("month", file_month("source_file"))
+    write_partitioned(dated, lake, ["service_type", "year", "month"])
+    return spark.read.parquet(lake).select(*CONFORMED_MONTH_COLUMNS)
+
+
 def union_trip_services(green: DataFrame, yellow: DataFrame) -> DataFrame:
     """Stack conformed green and yellow trips on their shared columns, tagged by service."""
     return union_common_columns(
@@ -146,6 +194,7 @@ class BatchReports:
         self.spark = session.prepare(spark)
         self.tables_dir = tables_dir
         self._root = root.rstrip("/") if root else None
+        self._conformed: str | None = None
 
     @property
     def root(self) -> str:
@@ -157,11 +206,16 @@ class BatchReports:
         return f"{self.root}/{name}"
 
     def trips(self) -> DataFrame:
+        """The stacked trips: the stored ones once written, so that each raw table is read once."""
+        if self._conformed:
+            return self.spark.read.parquet(self._conformed).drop("year", "month").withColumnRenamed("service", "service_type")
         green = session.read_table(self.spark, self.tables_dir, "green_trips")
         yellow = session.read_table(self.spark, self.tables_dir, "yellow_trips")
         return union_trip_services(green, yellow)
 
     def service_trips(self, service: str) -> DataFrame:
+        if self._conformed:
+            return self.trips().filter(F.col("service_type") == service)
         raw = session.read_table(self.spark, self.tables_dir, f"{service}_trips")
         return conform_service(raw, service).withColumn("service_type", F.lit(service))
 
@@ -175,6 +229,7 @@ class BatchReports:
             ["service", "year", "month"],
             CONFORMED_FILES_PER_MONTH,
         )
+        self._conformed = path
         return path
 
     def write_monthly(self) -> str:

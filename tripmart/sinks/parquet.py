@@ -2,90 +2,56 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tripmart.operators.relational import broadcast_if_small
 
-# A folder large enough that hashing row positions into its slots leaves one
-# empty with probability below this gets hashed slots; smaller folders are
-# numbered exactly.
-EMPTY_SLOT_ODDS = 1e-12
-# A folder index larger than this is joined without broadcast.
+# A larger index of folders, or of their parts, is joined without broadcast.
 FOLDER_BROADCAST_LIMIT = 1_000_000
 
 
-def write_parquet(df: DataFrame, path: str) -> None:
-    """Overwrite the folder at ``path`` with the rows of ``df``."""
-    df.write.mode("overwrite").parquet(path)
-
-
-def exact_slot_rows(files: int) -> int:
-    """Fewest rows for which hashing into ``files`` slots leaves any slot empty with
-    probability below ``EMPTY_SLOT_ODDS``: files * (1 - 1/files) ** rows < odds."""
-    if files <= 1:
-        return 1
-    return max(files, math.ceil(math.log(files / EMPTY_SLOT_ODDS) / -math.log1p(-1.0 / files)))
+def spread_into_slots(df: DataFrame, folder_cols: Sequence[str], files: int) -> DataFrame:
+    """Repartition so that each folder's rows fill exactly ``min(files, rows)`` tasks.
 
+    Every folder (a distinct value of ``folder_cols``, NULL included; the whole
+    frame when there are none) gets ``files`` slots of its own. Its rows are
+    numbered, and a row's slot is its number modulo ``files``, so a hot folder
+    is spread evenly over all its slots.
 
-def spread_into_slots(df: DataFrame, folder_cols: Sequence[str], files: int) -> DataFrame:
-    """Repartition so that each folder's rows fill ``min(files, rows)`` tasks.
-
-    Every folder (a distinct value of ``folder_cols``; the whole frame when
-    there are none) gets ``files`` slots of its own. A row's slot is its exact
-    position modulo ``files`` in a small folder, and a hash of its position in
-    a large one, so a hot folder is spread over all its slots and never
-    funnelled through one task. Writing the result gives ``min(files, rows)``
-    files per folder (for a large folder, all ``files`` slots are filled
-    except with odds below ``EMPTY_SLOT_ODDS``).
+    The rows are sorted by folder within each task and kept in a reliable
+    checkpoint. A row's number is then its place in the task's run of that
+    folder plus the rows that earlier tasks hold, which a small table of runs
+    gives; a lost executor cannot change it.
     """
     folder_cols = list(folder_cols)
-    if folder_cols:
-        counts = df.groupBy(*folder_cols).agg(F.count(F.lit(1)).alias("__rows"))
-        index = counts.withColumn(
-            "__folder", (F.row_number().over(Window.orderBy(*folder_cols)) - 1).cast("long")
-        )
-        # One folder index row per output folder: fetched once when it is
-        # within the broadcast limit, otherwise joined as a distributed table.
-        head = index.limit(FOLDER_BROADCAST_LIMIT + 1).collect()
-        if len(head) <= FOLDER_BROADCAST_LIMIT:
-            folders = len(head)
-            index = F.broadcast(df.sparkSession.createDataFrame(head, index.schema))
-        else:
-            folders = index.count()
-        tagged = df.join(index, folder_cols, "inner")
-    else:
-        folders = 1
-        total = df.count()
-        tagged = df.withColumn("__folder", F.lit(0).cast("long")).withColumn("__rows", F.lit(total))
-    threshold = exact_slot_rows(files)
-    tagged = tagged.withColumn("__pos", F.monotonically_increasing_id())
-    small = tagged.filter(F.col("__rows") < threshold)
-    w = Window.partitionBy("__folder").orderBy("__pos")
-    small = small.withColumn("__slot", (F.row_number().over(w) - 1) % files)
-    large = tagged.filter(F.col("__rows") >= threshold).withColumn(
-        "__slot", F.pmod(F.xxhash64("__pos"), F.lit(files))
+    place = F.monotonically_increasing_id() - F.shiftleft(F.spark_partition_id().cast("long"), 33)
+    ordered = df.sortWithinPartitions(*folder_cols) if folder_cols else df
+    kept = ordered.select("*", F.spark_partition_id().alias("__part"), place.alias("__place")).checkpoint()
+    runs = kept.groupBy("__part", *folder_cols).agg(F.count(F.lit(1)).alias("__rows"), F.min("__place").alias("__first"))
+    folders = runs.groupBy(*folder_cols).agg(F.sum("__rows").alias("__total"))
+    folders = folders.withColumn("__folder", F.row_number().over(Window.orderBy(*folder_cols or ["__total"])) - 1).drop("__total")
+    folders = folders.select(*[F.col(c).alias(f"__{c}") for c in folder_cols], "__folder").checkpoint()
+    of_folder = F.lit(True)
+    for c in folder_cols:
+        of_folder = of_folder & F.col(c).eqNullSafe(F.col(f"__{c}"))
+    earlier = Window.partitionBy("__folder").orderBy("__part").rowsBetween(Window.unboundedPreceding, -1)
+    runs = (
+        runs.join(broadcast_if_small(folders, FOLDER_BROADCAST_LIMIT), of_folder)
+        .withColumn("__shift", F.coalesce(F.sum("__rows").over(earlier), F.lit(0)) - F.col("__first"))
+        .select(F.col("__part").alias("__run_part"), *[f"__{c}" for c in folder_cols], "__folder", "__shift")
+        .checkpoint()
     )
-    slotted = small.unionByName(large)
-    target = (F.col("__folder") * files + F.col("__slot")).cast("int")
-    out = slotted.repartitionById(max(1, folders * files), target)
-    return out.drop("__folder", "__rows", "__slot", "__pos")
+    numbered = kept.join(broadcast_if_small(runs, FOLDER_BROADCAST_LIMIT), (F.col("__part") == F.col("__run_part")) & of_folder)
+    slot = F.col("__folder") * files + F.pmod(F.col("__place") + F.col("__shift"), F.lit(files))
+    return numbered.repartitionById(max(1, folders.count() * files), slot.cast("int")).select(*df.columns)
 
 
 def write_files(df: DataFrame, path: str, files: int) -> None:
-    """Overwrite ``path`` with exactly ``min(files, rows)`` Parquet files.
-
-    The rows are kept (memory, spilling to disk) between counting them and
-    writing them, so the query behind ``df`` runs once.
-    """
-    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        spread_into_slots(kept, [], files).write.mode("overwrite").parquet(path)
-    finally:
-        kept.unpersist()
+    """Overwrite ``path`` with exactly ``min(files, rows)`` Parquet files."""
+    spread_into_slots(df, [], files).write.mode("overwrite").parquet(path)
 
 
 def write_files_per_folder(
