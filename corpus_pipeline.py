@@ -16,8 +16,9 @@ from tripmart.llm.line_dedup import without_repeated_lines
 from tripmart.llm.packing import pack_documents
 from tripmart.llm.private_data import replace_private_data
 from tripmart.llm.quality import quality_score, train_quality
+from tripmart.llm.texts import prepare_texts
 from tripmart.operators.relational import broadcast_if_small
-from tripmart.session import prepare, read_table, run_folder
+from tripmart.session import read_table, run_folder
 
 BROADCAST_ROWS = 1_000_000
 
@@ -29,21 +30,21 @@ def _recounted(docs: DataFrame) -> DataFrame:
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the classifier, trained on the labelled ones among them, does not reject."""
-    prepare(spark)
+    prepare_texts(spark)
     model = train_quality(docs, read_table(spark, sf_dir, "labels"))
     return docs.filter(quality_score("text", model) >= 0.5)
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without lines that stand earlier in the corpus; one that had nothing else goes."""
-    prepare(spark)
+    prepare_texts(spark)
     cleaned = without_repeated_lines(docs)
     return _recounted(cleaned.filter("lines_removed = 0 OR text <> ''").drop("lines_removed"))
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each class of near-duplicates, the one with the smallest id."""
-    prepare(spark)
+    prepare_texts(spark)
     classes = near_duplicate_classes(docs)
     dropped = classes.filter("doc_id > class_id OR (class_id IS NULL AND doc_id IS NOT NULL)").select("doc_id").distinct().checkpoint()
     return docs.join(broadcast_if_small(dropped, BROADCAST_ROWS), "doc_id", "left_anti").select(*docs.columns)
@@ -51,13 +52,13 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: st
 
 def replace_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents with surrogates in place of personal data."""
-    prepare(spark)
+    prepare_texts(spark)
     return _recounted(replace_private_data(docs, "corpus"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Where each document's tokens go in sequences of at most 2048 tokens."""
-    prepare(spark)
+    prepare_texts(spark)
     return pack_documents(docs)
 
 
@@ -72,7 +73,7 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """All stages over the documents in ``sf_dir``; returns the packed sequences."""
-    prepare(spark)
+    prepare_texts(spark)
     docs = read_table(spark, sf_dir, "documents")
     folder = run_folder(spark, "corpus-pipeline")
     for name, stage in STAGES:

@@ -170,3 +170,19 @@ def test_main_text_leaves_the_rest_of_the_page():
     )
     assert main_text.extract_main_text(page) == "Tea & cake First part goes on. Short. The last part has a link and some more words."
     assert [main_text.extract_main_text(p) for p in (None, "", "<nav>x", "<!-- a")] == [""] * 4
+
+
+def test_words_are_encoded_again_only_when_long_unseen():
+    from tripmart.llm.words import WordEncoder
+
+    asked = []
+
+    def encode(text):
+        asked.append(text)
+        return list(text.encode())
+
+    encoder = WordEncoder(encode, limit=8)
+    texts = [f"a often w{i} often" for i in range(50)]
+    for text in texts:
+        assert encoder.ids(text) == np.array(list(text.encode()), "<u4").tobytes()
+    assert asked.count(" often") == asked.count("a") == 1

@@ -19,8 +19,9 @@ import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame, SparkSession
 
+from tripmart.llm.texts import prepare_texts
 from tripmart.llm.words import WordEncoder
-from tripmart.session import prepare, read_table
+from tripmart.session import read_table
 
 # How the vocabulary's texts are cut into pieces before merging.
 PIECE_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -106,7 +107,7 @@ def encode_documents(docs: DataFrame, ranks_path: str, key: str = "doc_id", text
 
 def run_byte_pair_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Encode and decode every document: token count and digests of the ids and of the decoded bytes."""
-    prepare(spark)
+    prepare_texts(spark)
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
     coded = encode_documents(read_table(spark, tables_dir, "documents"), path)
     return coded.selectExpr(

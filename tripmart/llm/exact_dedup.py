@@ -20,8 +20,9 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tripmart.llm.texts import prepare_texts
 from tripmart.operators.relational import broadcast_if_small
-from tripmart.session import prepare, read_table
+from tripmart.session import read_table
 
 # Fingerprints have this many bits more than numbering the rows takes, so about 1 row in 256 is suspected wrongly.
 SPARE_BITS = 8
@@ -148,5 +149,5 @@ def exact_copies(docs: DataFrame, key: str = "doc_id", text: str = "text") -> Da
 
 def run_exact_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document with the copy that stays for its text."""
-    prepare(spark)
+    prepare_texts(spark)
     return exact_copies(read_table(spark, tables_dir, "documents"))

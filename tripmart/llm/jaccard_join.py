@@ -26,8 +26,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripmart.llm.components import components
+from tripmart.llm.texts import prepare_texts
 from tripmart.operators.relational import broadcast_if_small
-from tripmart.session import prepare, read_table
+from tripmart.session import read_table
 
 TOKENS = 64  # sampled from each set
 DEPTH = 3  # tokens on a path before sets are brought together
@@ -41,7 +42,7 @@ class _WordHashes(dict):
     """Hashes of words seen before, bounded in size."""
 
     def __missing__(self, word: str) -> int:
-        if len(self) >= 500_000:
+        if len(self) >= 100_000:
             self.clear()
         self[word] = value = xxhash.xxh3_64_intdigest(word)
         return value
@@ -194,5 +195,5 @@ def _verified(docs: DataFrame, pairs: DataFrame, sets: DataFrame, threshold: flo
 
 def run_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document with its class of near-duplicates."""
-    prepare(spark)
+    prepare_texts(spark)
     return near_duplicate_classes(read_table(spark, tables_dir, "documents"))

@@ -19,7 +19,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripmart.session import prepare, read_table
+from tripmart.llm.texts import prepare_texts
+from tripmart.session import read_table
 
 SURROUNDING, UNMARKED, ARTICLE = -1, 0, 1
 UNREAD = {"head", "title", "script", "style", "noscript", "template", "svg", "iframe", "object", "select", "textarea", "button"}
@@ -165,7 +166,7 @@ def main_text(html: str) -> Column:
 
 def run_page_main_text(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The article text of every page."""
-    prepare(spark)
+    prepare_texts(spark)
     pages = read_table(spark, tables_dir, "pages")
     texts = pages.select("page_id", "url", main_text("html").alias("text"))
     return texts.withColumn("n_chars", F.length("text").cast("long"))

@@ -24,8 +24,9 @@ from pyspark.sql import DataFrame, SparkSession
 from tokenizers import Tokenizer
 
 from tripmart.llm.ranking import bucket_count, rank_in_groups, seeded_unit
+from tripmart.llm.texts import prepare_texts
 from tripmart.llm.words import WordEncoder
-from tripmart.session import prepare, read_table
+from tripmart.session import read_table
 
 END_OF_DOCUMENT = 0
 
@@ -152,7 +153,7 @@ def pack(pieces: DataFrame, capacity: int, key: str = "doc_id") -> DataFrame:
 
 def run_packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All documents as pieces in sequences of at most 2048 tokens."""
-    prepare(spark)
+    prepare_texts(spark)
     return pack_documents(read_table(spark, tables_dir, "documents"))
 
 

@@ -17,7 +17,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripmart.session import prepare, read_table
+from tripmart.llm.texts import prepare_texts
+from tripmart.session import read_table
 
 # Byte classes whose shares of the text are statistics.
 BYTE_CLASSES = [b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"0123456789", b".,;:'\"()-", b"!?", b"|", b"#$%&*@^~_=+<>{}[]\\/`", b"\n"]
@@ -112,7 +113,7 @@ def quality_score(text: str, model: QualityModel) -> Column:
 
 def run_quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Score every document; a third of the ids, by a hash, is held out from training."""
-    prepare(spark)
+    prepare_texts(spark)
     docs = read_table(spark, tables_dir, "documents")
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1
     model = train_quality(docs, read_table(spark, tables_dir, "labels").filter(~held_out))

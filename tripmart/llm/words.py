@@ -19,17 +19,26 @@ class _Irregular(Exception):
 
 
 class _Seen(dict):
-    """Ids of words by the text after ``lead``; encodes on first sight, bounded in size."""
+    """Ids of words by the text after ``lead``; encodes on first sight, bounded in size.
+
+    When half of ``limit`` is reached, the words make room but stay at hand in
+    ``older`` for one more turn, so frequent ones are never encoded again.
+    """
 
     def __init__(self, encode: Callable[[str], Iterable[int]], lead: str, limit: int):
         self.encode, self.lead, self.limit = encode, lead, limit
+        self.older: dict[str, bytes] = {}
 
     def __missing__(self, word: str) -> bytes:
         if not word or word[0].isspace():
             raise _Irregular
-        if len(self) >= self.limit:
+        if len(self) >= self.limit // 2:
+            self.older = dict(self)
             self.clear()
-        self[word] = ids = np.array(self.encode(self.lead + word), dtype="<u4").tobytes()
+        ids = self.older.get(word)
+        if ids is None:
+            ids = np.array(self.encode(self.lead + word), dtype="<u4").tobytes()
+        self[word] = ids
         return ids
 
 
@@ -40,7 +49,7 @@ class WordEncoder:
     table remembers; it changes memory and speed, never the ids.
     """
 
-    def __init__(self, encode: Callable[[str], Iterable[int]], limit: int = 1_000_000):
+    def __init__(self, encode: Callable[[str], Iterable[int]], limit: int = 300_000):
         self.encode = encode
         self.leading = _Seen(encode, "", limit)
         self.spaced = _Seen(encode, " ", limit)
