@@ -13,15 +13,18 @@ batch, so a stop at any point neither loses nor repeats input:
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tripmart.functions.periods import file_month, file_year
 from tripmart.operators.loading import TableStore
+from tripmart.operators.relational import broadcast_if_small
 from tripmart.plans.documents import RideLoader
 from tripmart.plans.ingest import ride_lines
 
+BROADCAST_PARTS = 100_000
+
 
 def _run(query_writer) -> None:
     q = query_writer.trigger(availableNow=True).start()
@@ -50,37 +53,40 @@ def land_trip_files_stream(
     return path
 
 
-def split_lines(files: DataFrame) -> DataFrame:
-    """Whole-file rows (``file_name``, ``value``) split into lines numbered from 1;
-    the empty piece after a final newline is not a line."""
-    lines = files.select(
-        "file_name",
-        F.posexplode(F.split(F.col("value"), "\n")).alias("pos", "line"),
-        F.size(F.split(F.col("value"), "\n")).alias("__n"),
-        F.col("value").endswith("\n").alias("__tail"),
-    )
-    return lines.filter(~(F.col("__tail") & (F.col("pos") == F.col("__n") - 1))).select(
-        "file_name", (F.col("pos") + 1).cast("bigint").alias("line_no"), "line"
-    )
+def number_lines(lines: DataFrame) -> DataFrame:
+    """Add ``line_no``, counted from 1 within each file, to lines that several tasks read.
+
+    ``lines`` comes straight from the scan, with ``file_name``, ``block`` (the
+    byte of the file at which the task's part starts) and ``line``. Lines are
+    numbered in their order within a part; a table of part sizes, one row for
+    each part, moves them to their place in the file.
+    """
+    # Kept in the shared checkpoint folder: both passes must see the same positions.
+    placed = lines.withColumn("__at", F.monotonically_increasing_id()).checkpoint()
+    before = Window.partitionBy("file_name").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    parts = placed.groupBy("file_name", "block").agg(F.min("__at").alias("__first"), F.count(F.lit(1)).alias("__lines"))
+    shifts = parts.select("file_name", "block", (F.coalesce(F.sum("__lines").over(before), F.lit(0)) - F.col("__first") + 1).alias("__shift"))
+    numbered = placed.join(broadcast_if_small(shifts, BROADCAST_PARTS), ["file_name", "block"])
+    return numbered.select("file_name", (F.col("__at") + F.col("__shift")).alias("line_no"), "line")
 
 
 def stream_ride_lines(spark: SparkSession, incoming: str, target: str, checkpoint: str, files_per_batch: int = 1) -> None:
     """Load JSON Lines ride files as they arrive into ``<target>/records`` and
     ``<target>/quarantine``, one folder per micro-batch."""
-    files = (
+    lines = (
         spark.readStream.format("text")
-        .option("wholetext", "true")
+        .option("lineSep", "\n")
         .option("maxFilesPerTrigger", files_per_batch)
         .load(incoming)
-        .select(F.col("_metadata.file_name").alias("file_name"), "value")
+        .select(F.col("_metadata.file_name").alias("file_name"), F.col("_metadata.file_block_start").alias("block"), F.col("value").alias("line"))
     )
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        records, quarantine = ride_lines(split_lines(batch))
+        records, quarantine = ride_lines(number_lines(batch))
         records.write.mode("overwrite").parquet(f"{target}/records/batch={batch_id}")
         quarantine.write.mode("overwrite").parquet(f"{target}/quarantine/batch={batch_id}")
 
-    _run(files.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint))
+    _run(lines.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint))
 
 
 def read_stream_output(spark: SparkSession, folder: str) -> DataFrame:

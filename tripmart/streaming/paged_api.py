@@ -1,14 +1,16 @@
 """A paged trip API as a streaming source, with the page number as its position.
 
-The source reads each feed from page 1 upward. Its offset is, per feed, the
-last page taken and whether the feed has ended (an empty page or a missing
-page number ends it; nothing after the end is ever read). A micro-batch
-reads the pages between two offsets on the executors, one partition per feed
-range, and yields raw pages; parsing the JSON records happens in Spark.
+The source reads each feed from page 1 upward. Its offset is the last page
+known of each feed, up to the first missing page number, which is found
+without fetching a page. Executors fetch the pages between two offsets in
+short ranges and yield them raw. The first empty page ends its feed: Spark
+finds it among the fetched pages, the stream remembers it, and no record
+behind it is loaded.
 
 Pages come from a page store. ``FolderPages`` reads stored responses laid out
 as ``<root>/feed_id=<f>/page_no=<p>/*`` (one text file holding the body);
-another store, such as an HTTP client, only needs ``feeds`` and ``fetch``.
+another store, such as an HTTP client, only needs ``feeds``, ``last_page`` and
+``fetch``.
 """
 
 from __future__ import annotations
@@ -22,9 +24,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.datasource import DataSource, DataSourceReader, DataSourceStreamReader, InputPartition
 
 from tripmart.functions.strict_json import is_json
-from tripmart.plans.ingest import page_records
+from tripmart.operators.relational import broadcast_if_small
+from tripmart.plans.ingest import EMPTY_PAGE, feed_pages, page_records
 
 PAGE_SCHEMA = "feed_id bigint, page_no int, body string"
+PAGES_PER_TASK = 100
+BROADCAST_FEEDS = 1_000_000
 
 
 class FolderPages:
@@ -38,6 +43,13 @@ class FolderPages:
             return []
         return sorted(int(d.split("=", 1)[1]) for d in os.listdir(self.root) if d.startswith("feed_id="))
 
+    def last_page(self, feed: int, known: int) -> int:
+        """The last page before the first missing one, counted on from page ``known``; opens no page."""
+        pages = {int(d.split("=", 1)[1]) for d in os.listdir(os.path.join(self.root, f"feed_id={feed}")) if d.startswith("page_no=")}
+        while known + 1 in pages:
+            known += 1
+        return known
+
     def fetch(self, feed: int, page: int) -> str | None:
         """The page body, or None when the page does not exist."""
         folder = os.path.join(self.root, f"feed_id={feed}", f"page_no={page}")
@@ -50,10 +62,6 @@ class FolderPages:
             return fh.read().strip()
 
 
-def is_empty_page(body: str) -> bool:
-    return "".join(body.split()) == "[]"
-
-
 class PageRange(InputPartition):
     def __init__(self, feed: int, first: int, last: int):
         self.feed, self.first, self.last = feed, first, last
@@ -62,34 +70,22 @@ class PageRange(InputPartition):
 class PagedApiStreamReader(DataSourceStreamReader):
     def __init__(self, store: FolderPages):
         self.store = store
+        self.latest: dict[str, int] = {}
 
     def initialOffset(self) -> dict:
-        return {"feeds": {}}
+        return {}
 
     def latestOffset(self) -> dict:
-        """Probe each feed forward from its last known page until a missing or empty page."""
-        known = getattr(self, "_latest", {"feeds": {}})["feeds"]
-        feeds = dict(known)
-        for feed in self.store.feeds():
-            state = feeds.get(str(feed), {"page": 0, "ended": False})
-            page, ended = state["page"], state["ended"]
-            while not ended:
-                body = self.store.fetch(feed, page + 1)
-                if body is None or is_empty_page(body):
-                    ended = body is not None
-                    break
-                page += 1
-            feeds[str(feed)] = {"page": page, "ended": ended}
-        self._latest = {"feeds": feeds}
-        return self._latest
+        """The last page of each feed by its number."""
+        self.latest |= {str(feed): self.store.last_page(feed, self.latest.get(str(feed), 0)) for feed in self.store.feeds()}
+        return dict(self.latest)
 
     def partitions(self, start: dict, end: dict) -> list[PageRange]:
-        out = []
-        for feed, state in end["feeds"].items():
-            first = start["feeds"].get(feed, {"page": 0})["page"] + 1
-            if state["page"] >= first:
-                out.append(PageRange(int(feed), first, state["page"]))
-        return out
+        return [
+            PageRange(int(feed), first, min(first + PAGES_PER_TASK - 1, last))
+            for feed, last in end.items()
+            for first in range(start.get(feed, 0) + 1, last + 1, PAGES_PER_TASK)
+        ]
 
     def read(self, partition: PageRange):
         for page in range(partition.first, partition.last + 1):
@@ -103,7 +99,7 @@ class PagedApiStreamReader(DataSourceStreamReader):
 
 
 class PagedApiBatchReader(DataSourceReader):
-    """Reads every feed from page 1 to its end in one batch, one partition per feed."""
+    """Reads every feed from page 1 to its first missing page in one batch."""
 
     def __init__(self, store: FolderPages):
         self.store = store
@@ -154,24 +150,29 @@ def checked_records(pages: DataFrame) -> DataFrame:
 def read_api_pages(spark: SparkSession, pages_root: str) -> DataFrame:
     """All records of the paged API read in one batch; a feed ends at its first empty page."""
     register(spark)
-    return checked_records(spark.read.format(PagedApiDataSource.name()).option("path", pages_root).load())
+    # Kept in the shared checkpoint folder, so that every page is fetched once.
+    pages = spark.read.format(PagedApiDataSource.name()).option("path", pages_root).load().checkpoint()
+    return checked_records(feed_pages(pages))
+
 
+def stream_api_pages(spark: SparkSession, pages_root: str, target: str, checkpoint: str) -> None:
+    """Load the paged API as a stream into ``<target>/records``, one folder per micro-batch.
 
-def stream_api_pages(spark: SparkSession, pages_root: str, target: str, checkpoint: str) -> str:
-    """Load the paged API into a Parquet table as a stream; the file sink commits each
-    micro-batch exactly once."""
+    ``<target>/ends`` holds the empty pages met so far, in folders of the same
+    kind, so a replayed micro-batch rewrites its own output only.
+    """
     register(spark)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        pages = batch.checkpoint()
+        empty = pages.filter(F.col("body").rlike(EMPTY_PAGE)).groupBy("feed_id").agg(F.min("page_no").alias("end"))
+        empty.write.mode("overwrite").parquet(f"{target}/ends/batch={batch_id}")
+        ends = batch.sparkSession.read.schema("feed_id bigint, end int").parquet(f"{target}/ends").groupBy("feed_id").agg(F.min("end").alias("end"))
+        kept = pages.join(broadcast_if_small(ends, BROADCAST_FEEDS), "feed_id", "left").filter("end IS NULL OR page_no < end").drop("end")
+        checked_records(kept).write.mode("overwrite").parquet(f"{target}/records/batch={batch_id}")
+
     pages = spark.readStream.format(PagedApiDataSource.name()).option("path", pages_root).load()
-    q = (
-        checked_records(pages)
-        .writeStream.format("parquet")
-        .option("path", target)
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
+    q = pages.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     q.awaitTermination()
     if q.exception() is not None:
         raise q.exception()
-    return target
-
