@@ -20,7 +20,7 @@ from tripmart.llm.texts import prepare_texts
 from tripmart.operators.relational import broadcast_if_small
 from tripmart.session import read_table, run_folder
 
-BROADCAST_ROWS = 1_000_000
+BROADCAST_ROWS = 500_000
 
 
 def _recounted(docs: DataFrame) -> DataFrame:
@@ -43,11 +43,22 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each class of near-duplicates, the one with the smallest id."""
+    """One document of each class of near-duplicates, the one with the smallest id.
+
+    Of rows that repeat both id and text one stays. Other texts under a repeated
+    id are documents of their own. Null and blank texts all stay.
+    """
     prepare_texts(spark)
-    classes = near_duplicate_classes(docs)
-    dropped = classes.filter("doc_id > class_id OR (class_id IS NULL AND doc_id IS NOT NULL)").select("doc_id").distinct().checkpoint()
-    return docs.join(broadcast_if_small(dropped, BROADCAST_ROWS), "doc_id", "left_anti").select(*docs.columns)
+    rows = near_duplicate_classes(docs).groupBy(F.col("doc_id").alias("__id"), F.col("text_hash").alias("__hash"))
+    marked = rows.agg(F.max("stays").alias("__stays"), F.max("class_size").alias("__size"), F.count(F.lit(1)).alias("__rows"))
+    # Only documents to drop, and those whose row is repeated, are looked up.
+    changed = marked.filter("NOT __stays OR (__rows > 1 AND __size > 1)").select("__id", "__hash", "__stays").checkpoint()
+    same = F.col("doc_id").eqNullSafe(F.col("__id")) & (F.xxhash64("text") == F.col("__hash"))
+    kept = docs.join(broadcast_if_small(changed, BROADCAST_ROWS), same, "left_anti")
+    repeated = changed.filter("__stays")
+    if repeated.isEmpty():
+        return kept
+    return kept.union(docs.join(broadcast_if_small(repeated, BROADCAST_ROWS), same, "left_semi").dropDuplicates(["doc_id", "text"]))
 
 
 def replace_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -105,28 +105,31 @@ def compare_bucket(tokens: np.ndarray, least: float, level: int) -> list[tuple[i
 
 
 def near_duplicate_classes(docs: DataFrame, threshold: float = 0.8, recall: float = 0.995, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """Per row: its key, ``class_id`` (the smallest key of its class), ``class_size`` and ``links``.
+    """Per row: its key, ``class_id`` (the smallest key of its class), ``class_size``, ``links``, ``text_hash`` and ``stays``.
 
     Documents whose shingle sets have a Jaccard similarity of ``threshold`` or
     more share a class, directly or through others. ``links`` counts the
     verified links to other sets that hold the document to its class; copies
-    of a set share its links. Null and blank texts stand alone, and null keys
-    come before all others.
+    of a set share its links. ``stays`` marks the one document of each class to
+    keep: the smallest key and, where rows repeat it, the smallest ``text_hash``;
+    only rows that repeat both share the mark. Null and blank texts stand alone,
+    and null keys come after all others.
     """
     runs = runs_needed(threshold, recall)
     least = threshold - 3 * math.sqrt(threshold * (1 - threshold) / TOKENS)
-    source = docs.select(key, text)
-    kind = source.schema[key].dataType.simpleString()
+    source = docs.select(F.col(key).alias("id"), F.xxhash64(text).alias("text_hash"), text)
+    kind = source.schema["id"].dataType.simpleString()
     order = np.random.default_rng(11).permuted(np.tile(np.arange(TOKENS), (runs, 1)), axis=1)
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keys, sampled = [], []
-            for value in batch.column(1):
+            for value in batch.column(2):
                 shingles = shingle_set(value.as_py())
                 keys.append(set_key(shingles))
                 sampled.append(sample_tokens(shingles).tobytes() if len(shingles) else None)
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(keys, pa.binary()), pa.array(sampled, pa.binary())], ["id", "set_key", "tokens"])
+            columns = [batch.column(0), batch.column(1), pa.array(keys, pa.binary()), pa.array(sampled, pa.binary())]
+            yield pa.RecordBatch.from_arrays(columns, ["id", "text_hash", "set_key", "tokens"])
 
     def walk(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -142,8 +145,11 @@ def near_duplicate_classes(docs: DataFrame, threshold: float = 0.8, recall: floa
         pairs = compare_bucket(tokens, least, DEPTH)
         return pd.DataFrame({"a": [keys[i] for i, _ in pairs], "b": [keys[j] for _, j in pairs]}, columns=["a", "b"])
 
-    sketched = source.mapInArrow(sketch, f"id {kind}, set_key binary, tokens binary").checkpoint()
-    sets = sketched.filter("set_key IS NOT NULL").groupBy("set_key").agg(F.min("id").alias("id"), F.first("tokens").alias("tokens"), F.count(F.lit(1)).alias("copies")).checkpoint()
+    sketched = source.mapInArrow(sketch, f"id {kind}, text_hash long, set_key binary, tokens binary").checkpoint()
+    place = F.struct(F.col("id").isNull().alias("unknown"), "id", "text_hash")
+    same_set = sketched.filter("set_key IS NOT NULL").groupBy("set_key")
+    firsts = same_set.agg(F.min(place).alias("first"), F.first("tokens").alias("tokens"), F.count(F.lit(1)).alias("copies"))
+    sets = firsts.withColumn("id", F.col("first.id")).checkpoint()
     paths = sets.select("set_key", "tokens").mapInPandas(walk, "set_key binary, run int, path long")
     shared = paths.groupBy("run", "path").agg(F.count(F.lit(1)).alias("n"), F.min("set_key").alias("leader")).filter("n > 1")
     together = paths.join(broadcast_if_small(shared, BROADCAST_ROWS), ["run", "path"]).withColumn("part", F.pmod(F.xxhash64("set_key", "path"), F.ceil(F.col("n") / BUCKET)))
@@ -156,15 +162,17 @@ def near_duplicate_classes(docs: DataFrame, threshold: float = 0.8, recall: floa
 
     joined = components(links)
     degree = links.select("a").union(links.select("b")).groupBy(F.col("a").alias("set_key")).agg(F.count(F.lit(1)).alias("links"))
-    rooted = sets.select("set_key", "id", "copies").join(joined.withColumnRenamed("node", "set_key"), "set_key", "left").withColumn("root", F.coalesce("root", "set_key"))
-    classes = rooted.groupBy("root").agg(F.min("id").alias("class_id"), F.sum("copies").alias("class_size"))
+    rooted = sets.select("set_key", "first", "copies").join(joined.withColumnRenamed("node", "set_key"), "set_key", "left").withColumn("root", F.coalesce("root", "set_key"))
+    classes = rooted.groupBy("root").agg(F.min("first").alias("first"), F.sum("copies").alias("class_size"))
     members = rooted.select("set_key", "root").join(classes, "root").join(degree, "set_key", "left").drop("root")
     alone = F.col("class_size").isNull()
-    return sketched.select("id", "set_key").join(members, "set_key", "left").select(
+    return sketched.drop("tokens").join(members, "set_key", "left").select(
         F.col("id").alias(key),
-        F.when(alone, F.col("id")).otherwise(F.col("class_id")).alias("class_id"),
+        F.when(alone, F.col("id")).otherwise(F.col("first.id")).alias("class_id"),
         F.coalesce("class_size", F.lit(1)).cast("long").alias("class_size"),
         F.coalesce("links", F.lit(0)).cast("long").alias("links"),
+        "text_hash",
+        (alone | (F.col("id").eqNullSafe(F.col("first.id")) & (F.col("text_hash") == F.col("first.text_hash")))).alias("stays"),
     )
 
 
@@ -196,4 +204,4 @@ def _verified(docs: DataFrame, pairs: DataFrame, sets: DataFrame, threshold: flo
 def run_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document with its class of near-duplicates."""
     prepare_texts(spark)
-    return near_duplicate_classes(read_table(spark, tables_dir, "documents"))
+    return near_duplicate_classes(read_table(spark, tables_dir, "documents")).drop("text_hash", "stays")
