@@ -140,6 +140,22 @@ def test_near_duplicates_share_a_class(ready):
     assert jaccard_join.near_duplicate_classes(table(ready, texts).limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("bucket", [30])
+def test_near_duplicates_within_one_template(ready, monkeypatch, bucket):
+    monkeypatch.setattr(jaccard_join, "BUCKET", bucket)
+    monkeypatch.setattr(jaccard_join, "BLOCK", 50)
+    # Made-up letters that share most of their text; every second one is a closer variant of the one before.
+    shared, texts = made_up_words(20, 340), []
+    for i in range(60):
+        own = [f"{w}{i}" for w in made_up_words(100 + i, 60)]
+        texts += [" ".join(shared + own), " ".join(shared + own[:36] + [f"{w}x" for w in own[36:]])]
+    sets = [set(jaccard_join.shingle_set(t).tolist()) for t in texts]
+    alike = [[i != j and len(a & b) >= 0.8 * len(a | b) for j, b in enumerate(sets)] for i, a in enumerate(sets)]
+    assert len(sets[0] & sets[2]) > 0.7 * len(sets[0] | sets[2]) and sum(map(sum, alike)) == 120
+    rows = {r.doc_id: r for r in jaccard_join.near_duplicate_classes(table(ready, texts)).collect()}
+    assert [(rows[i].class_id, rows[i].links) for i in range(120)] == [(i - i % 2, 1) for i in range(120)]
+
+
 def test_quality_on_held_out_documents(ready, sf001):
     scored = quality.run_quality_scores(ready, sf001)
     labels = session.read_table(ready, sf001, "labels")
