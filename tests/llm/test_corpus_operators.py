@@ -140,7 +140,7 @@ def test_near_duplicates_share_a_class(ready):
     assert jaccard_join.near_duplicate_classes(table(ready, texts).limit(0)).count() == 0
 
 
-@pytest.mark.parametrize("bucket", [30])
+@pytest.mark.parametrize("bucket", [4_000, 30])
 def test_near_duplicates_within_one_template(ready, monkeypatch, bucket):
     monkeypatch.setattr(jaccard_join, "BUCKET", bucket)
     monkeypatch.setattr(jaccard_join, "BLOCK", 50)
