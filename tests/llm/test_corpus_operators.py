@@ -188,6 +188,19 @@ def test_main_text_leaves_the_rest_of_the_page():
     assert [main_text.extract_main_text(p) for p in (None, "", "<nav>x", "<!-- a")] == [""] * 4
 
 
+def test_main_text_survives_layout_names():
+    # Made-up pages whose layout names look like those of menus and adverts.
+    long = [" ".join(made_up_words(seed, 50)) for seed in (1, 2, 3)]
+    body = "".join(f"<p>{p}</p>" for p in long)
+    for name in ("site has-sidebar", "no-sidebar", "sidebar", "widget"):
+        assert main_text.extract_main_text(f"<div class='{name}'><article><h1>Tea and cake</h1>{body}</article></div>") == " ".join(["Tea and cake", *long])
+        assert main_text.extract_main_text(f"<nav><a href=/>Home</a></nav><div class='{name}'>{body}</div>") == " ".join(long)
+    page = f"<article><header class='entry-header'><h1>Tea and cake</h1></header>{body}<section id='related-work'><h2>Related work</h2><p>{long[0]}</p></section></article>"
+    assert main_text.extract_main_text(page) == " ".join(["Tea and cake", *long, "Related work", long[0]])
+    rest = f"<div class='ad'>Buy more tea now.</div><div class='comments'><article><p>{long[0]}</p><p>{long[1]}</p></article></div><div class='share-buttons'>Share this</div>"
+    assert main_text.extract_main_text(f"<main>{body}{rest}</main>") == " ".join(long)
+
+
 def test_words_are_encoded_again_only_when_long_unseen():
     from tripmart.llm.words import WordEncoder
 

@@ -1,9 +1,10 @@
 """The main text of web pages, from flat text blocks and a small decision tree.
 
 A page is read as a flat list of text blocks. Each block is described by its
-word count and link density, those of the blocks around it, and whether the
-page's markup puts it in a surrounding part (menu, footer, advert, comments)
-or in an article. A decision tree trained on the labelled blocks below tells
+word count and link density, those of the blocks around it, whether the page's
+markup puts it in a surrounding part (menu, footer, comments) or in an article,
+and whether a class, id or role around it hints at a surrounding part. Such
+names are given to whole pages too, so they only weigh in. A decision tree trained on the labelled blocks below tells
 main text from the rest.
 """
 
@@ -27,42 +28,58 @@ UNREAD = {"head", "title", "script", "style", "noscript", "template", "svg", "if
 SURROUNDING_TAGS = {"nav", "footer", "aside", "form", "dialog", "menu"}
 INLINE = set("a abbr b bdi bdo big cite code del dfn em font i ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
-SURROUNDING_NAMES = set(
-    "ad ads advert advertisement banner breadcrumb breadcrumbs comment comments consent cookie cookies disqus footer header login masthead "
+COMMENT_NAMES = set("comment comments comment-body comment-content comment-form comment-list comment-section comments-area comments-list comments-section disqus disqus-thread respond".split())
+# Whole names that hint at a surrounding part; "no-sidebar" or "related-work" do not.
+HINTS = set(
+    "ad ads advert advertisement banner breadcrumb breadcrumbs complementary consent contentinfo cookie cookies footer header login masthead "
     "menu modal nav navbar navigation newsletter notice pager pagination popup promo related reply share sidebar signup social sponsor "
-    "sponsored subscribe toolbar widget".split()
+    "sponsored subscribe toolbar widget ad-banner ad-container ad-slot cookie-banner cookie-bar cookie-consent cookie-notice login-form main-menu "
+    "main-nav main-navigation nav-menu newsletter-signup page-footer related-articles related-posts share-buttons share-links side-bar sidebar-left "
+    "sidebar-right site-footer site-header site-navigation social-links social-share sponsored-content widget-area".split()
 )
 
 # Made-up example blocks: words and link density of the block before, the block itself and the block
-# after, the part of the page it is in, and 1 for main text.
+# after, the part of the page it is in, 1 for a hint at a surrounding part, and 1 for main text.
 LABELLED_BLOCKS = [
-    (0, 0.0, 12, 1.0, 9, 0.0, SURROUNDING, 0), (6, 1.0, 5, 1.0, 7, 1.0, SURROUNDING, 0), (5, 1.0, 60, 0.0, 10, 0.0, SURROUNDING, 0),
-    (80, 0.0, 45, 0.0, 3, 0.0, SURROUNDING, 0), (70, 0.0, 12, 0.0, 0, 0.0, SURROUNDING, 0), (1, 1.0, 8, 0.0, 11, 0.0, SURROUNDING, 0),
-    (12, 0.0, 20, 0.1, 25, 0.0, SURROUNDING, 0), (30, 0.0, 150, 0.0, 40, 0.0, SURROUNDING, 0), (90, 0.0, 2, 0.0, 30, 0.0, SURROUNDING, 0),
-    (10, 1.0, 9, 0.0, 85, 0.0, SURROUNDING, 0), (0, 0.0, 14, 0.0, 120, 0.0, SURROUNDING, 0), (25, 0.0, 70, 0.0, 64, 0.0, SURROUNDING, 0),
-    (3, 1.0, 4, 1.0, 140, 0.0, SURROUNDING, 0), (52, 0.0, 33, 0.0, 58, 0.1, SURROUNDING, 0), (2, 1.0, 5, 1.0, 90, 0.0, UNMARKED, 0),
-    (8, 0.0, 9, 0.0, 40, 0.0, ARTICLE, 1), (9, 0.0, 40, 0.0, 75, 0.0, ARTICLE, 1), (75, 0.0, 1, 0.0, 2, 0.0, ARTICLE, 1),
-    (1, 0.0, 2, 0.0, 55, 0.0, ARTICLE, 1), (55, 0.0, 160, 0.05, 30, 0.0, ARTICLE, 1), (160, 0.0, 30, 0.2, 9, 0.0, ARTICLE, 1),
-    (1, 1.0, 6, 0.0, 35, 0.0, ARTICLE, 1), (45, 0.0, 4, 0.0, 12, 0.0, ARTICLE, 1), (0, 0.0, 3, 0.0, 0, 0.0, ARTICLE, 1),
-    (120, 0.0, 7, 1.0, 6, 1.0, ARTICLE, 0), (7, 1.0, 6, 1.0, 8, 1.0, ARTICLE, 0), (6, 1.0, 9, 0.9, 5, 0.0, ARTICLE, 0),
-    (20, 0.0, 50, 0.35, 60, 0.0, ARTICLE, 1), (40, 0.0, 12, 0.4, 60, 0.1, ARTICLE, 1), (33, 0.0, 3, 1.0, 50, 0.0, ARTICLE, 0),
-    (2, 1.0, 3, 1.0, 2, 1.0, UNMARKED, 0), (3, 1.0, 2, 0.0, 4, 1.0, UNMARKED, 0), (4, 1.0, 5, 0.0, 3, 1.0, UNMARKED, 0),
-    (5, 0.0, 48, 0.0, 66, 0.0, UNMARKED, 1), (48, 0.0, 66, 0.1, 5, 0.0, UNMARKED, 1), (66, 0.0, 5, 0.0, 71, 0.0, UNMARKED, 1),
-    (71, 0.0, 22, 0.0, 4, 1.0, UNMARKED, 1), (4, 1.0, 35, 0.0, 2, 0.0, UNMARKED, 1), (2, 0.0, 130, 0.0, 6, 0.5, UNMARKED, 1),
-    (130, 0.0, 6, 0.5, 3, 1.0, UNMARKED, 0), (22, 0.0, 7, 0.1, 0, 0.0, UNMARKED, 0), (0, 0.0, 4, 0.0, 5, 1.0, UNMARKED, 0),
-    (3, 1.0, 25, 0.8, 12, 0.6, UNMARKED, 0), (60, 0.0, 18, 0.7, 9, 0.9, UNMARKED, 0), (9, 0.9, 40, 0.6, 2, 0.0, UNMARKED, 0),
-    (3, 1.0, 8, 0.0, 52, 0.0, UNMARKED, 1), (0, 0.0, 7, 0.0, 64, 0.0, UNMARKED, 1), (44, 0.0, 3, 0.0, 58, 0.0, UNMARKED, 1),
-    (6, 0.0, 4, 0.0, 3, 0.0, UNMARKED, 0), (3, 0.0, 5, 0.0, 0, 0.0, UNMARKED, 0), (0, 0.0, 26, 0.0, 0, 0.0, UNMARKED, 1),
+    (0, 0.0, 12, 1.0, 9, 0.0, SURROUNDING, 0, 0), (6, 1.0, 5, 1.0, 7, 1.0, SURROUNDING, 0, 0), (5, 1.0, 60, 0.0, 10, 0.0, SURROUNDING, 0, 0),
+    (80, 0.0, 45, 0.0, 3, 0.0, SURROUNDING, 0, 0), (70, 0.0, 12, 0.0, 0, 0.0, SURROUNDING, 0, 0), (1, 1.0, 8, 0.0, 11, 0.0, SURROUNDING, 0, 0),
+    (12, 0.0, 20, 0.1, 25, 0.0, SURROUNDING, 0, 0), (30, 0.0, 150, 0.0, 40, 0.0, SURROUNDING, 0, 0), (90, 0.0, 2, 0.0, 30, 0.0, SURROUNDING, 0, 0),
+    (10, 1.0, 9, 0.0, 85, 0.0, SURROUNDING, 0, 0), (0, 0.0, 14, 0.0, 120, 0.0, SURROUNDING, 0, 0), (25, 0.0, 70, 0.0, 64, 0.0, SURROUNDING, 0, 0),
+    (3, 1.0, 4, 1.0, 140, 0.0, SURROUNDING, 0, 0), (52, 0.0, 33, 0.0, 58, 0.1, SURROUNDING, 0, 0), (2, 1.0, 5, 1.0, 90, 0.0, UNMARKED, 0, 0),
+    (8, 0.0, 9, 0.0, 40, 0.0, ARTICLE, 0, 1), (9, 0.0, 40, 0.0, 75, 0.0, ARTICLE, 0, 1), (75, 0.0, 1, 0.0, 2, 0.0, ARTICLE, 0, 1),
+    (1, 0.0, 2, 0.0, 55, 0.0, ARTICLE, 0, 1), (55, 0.0, 160, 0.05, 30, 0.0, ARTICLE, 0, 1), (160, 0.0, 30, 0.2, 9, 0.0, ARTICLE, 0, 1),
+    (1, 1.0, 6, 0.0, 35, 0.0, ARTICLE, 0, 1), (45, 0.0, 4, 0.0, 12, 0.0, ARTICLE, 0, 1), (0, 0.0, 3, 0.0, 0, 0.0, ARTICLE, 0, 1),
+    (120, 0.0, 7, 1.0, 6, 1.0, ARTICLE, 0, 0), (7, 1.0, 6, 1.0, 8, 1.0, ARTICLE, 0, 0), (6, 1.0, 9, 0.9, 5, 0.0, ARTICLE, 0, 0),
+    (20, 0.0, 50, 0.35, 60, 0.0, ARTICLE, 0, 1), (40, 0.0, 12, 0.4, 60, 0.1, ARTICLE, 0, 1), (33, 0.0, 3, 1.0, 50, 0.0, ARTICLE, 0, 0),
+    (2, 1.0, 3, 1.0, 2, 1.0, UNMARKED, 0, 0), (3, 1.0, 2, 0.0, 4, 1.0, UNMARKED, 0, 0), (4, 1.0, 5, 0.0, 3, 1.0, UNMARKED, 0, 0),
+    (5, 0.0, 48, 0.0, 66, 0.0, UNMARKED, 0, 1), (48, 0.0, 66, 0.1, 5, 0.0, UNMARKED, 0, 1), (66, 0.0, 5, 0.0, 71, 0.0, UNMARKED, 0, 1),
+    (71, 0.0, 22, 0.0, 4, 1.0, UNMARKED, 0, 1), (4, 1.0, 35, 0.0, 2, 0.0, UNMARKED, 0, 1), (2, 0.0, 130, 0.0, 6, 0.5, UNMARKED, 0, 1),
+    (130, 0.0, 6, 0.5, 3, 1.0, UNMARKED, 0, 0), (22, 0.0, 7, 0.1, 0, 0.0, UNMARKED, 0, 0), (0, 0.0, 4, 0.0, 5, 1.0, UNMARKED, 0, 0),
+    (3, 1.0, 25, 0.8, 12, 0.6, UNMARKED, 0, 0), (60, 0.0, 18, 0.7, 9, 0.9, UNMARKED, 0, 0), (9, 0.9, 40, 0.6, 2, 0.0, UNMARKED, 0, 0),
+    (3, 1.0, 8, 0.0, 52, 0.0, UNMARKED, 0, 1), (0, 0.0, 7, 0.0, 64, 0.0, UNMARKED, 0, 1), (44, 0.0, 3, 0.0, 58, 0.0, UNMARKED, 0, 1),
+    (6, 0.0, 4, 0.0, 3, 0.0, UNMARKED, 0, 0), (3, 0.0, 5, 0.0, 0, 0.0, UNMARKED, 0, 0), (0, 0.0, 26, 0.0, 0, 0.0, UNMARKED, 0, 1),
+    (1, 1.0, 6, 0.0, 8, 0.0, UNMARKED, 1, 0), (1, 1.0, 13, 0.0, 7, 0.0, UNMARKED, 1, 0), (60, 0.0, 12, 0.0, 70, 0.0, UNMARKED, 1, 0),
+    (0, 0.0, 9, 0.0, 60, 0.0, UNMARKED, 1, 0), (70, 0.0, 8, 0.0, 0, 0.0, UNMARKED, 1, 0), (4, 1.0, 20, 0.0, 5, 1.0, UNMARKED, 1, 0),
+    (55, 0.0, 13, 0.0, 62, 0.0, ARTICLE, 1, 0), (48, 0.0, 5, 0.0, 51, 0.0, ARTICLE, 1, 0), (80, 0.0, 18, 0.0, 6, 1.0, ARTICLE, 1, 0),
+    (9, 0.0, 16, 0.0, 44, 0.0, ARTICLE, 1, 0), (5, 0.0, 4, 1.0, 6, 1.0, ARTICLE, 1, 0), (12, 0.0, 45, 0.7, 30, 0.5, UNMARKED, 1, 0),
+    (7, 0.0, 52, 0.0, 66, 0.0, UNMARKED, 1, 1), (52, 0.0, 66, 0.0, 41, 0.1, UNMARKED, 1, 1), (66, 0.0, 41, 0.1, 4, 1.0, UNMARKED, 1, 1),
+    (41, 0.0, 33, 0.0, 58, 0.0, UNMARKED, 1, 1), (3, 1.0, 120, 0.0, 5, 1.0, UNMARKED, 1, 1), (58, 0.0, 36, 0.0, 47, 0.0, ARTICLE, 1, 1),
+    (8, 0.0, 64, 0.0, 72, 0.0, ARTICLE, 1, 1), (72, 0.0, 90, 0.1, 9, 0.0, ARTICLE, 1, 1), (2, 1.0, 2, 0.0, 3, 1.0, SURROUNDING, 0, 0),
+    (3, 0.0, 1, 1.0, 2, 1.0, SURROUNDING, 0, 0), (0, 0.0, 2, 0.0, 1, 1.0, SURROUNDING, 0, 0), (40, 0.0, 28, 0.0, 35, 0.0, SURROUNDING, 0, 0),
+    (64, 0.0, 80, 0.0, 52, 0.0, SURROUNDING, 0, 0), (90, 0.0, 24, 0.0, 0, 0.0, SURROUNDING, 0, 0), (9, 0.0, 37, 0.0, 44, 0.0, SURROUNDING, 0, 0),
+    (50, 0.0, 110, 0.1, 60, 0.0, SURROUNDING, 0, 0), (30, 0.0, 10, 0.0, 45, 0.0, ARTICLE, 0, 1), (6, 0.0, 5, 0.0, 4, 0.0, ARTICLE, 0, 1),
+    (50, 0.0, 12, 0.0, 9, 0.0, ARTICLE, 0, 1), (10, 0.0, 15, 0.0, 3, 0.0, ARTICLE, 0, 1), (3, 0.0, 2, 0.0, 8, 0.0, ARTICLE, 0, 1),
+    (70, 0.0, 18, 0.0, 11, 0.0, ARTICLE, 0, 1), (44, 0.0, 16, 0.0, 3, 1.0, UNMARKED, 0, 1), (25, 0.0, 19, 0.0, 5, 0.0, UNMARKED, 0, 1),
 ]
 
 
 class _Blocks(HTMLParser):
-    """Collects (text, words, linked words, part of the page) for each text block."""
+    """Collects (text, words, linked words, part of the page, hint) for each text block."""
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.blocks: list[tuple[str, int, int, int]] = []
-        self.open: list[tuple[str, int | None]] = [("", UNMARKED)]  # None: not read at all
+        self.blocks: list[tuple[str, int, int, int, bool]] = []
+        self.open: list[tuple[str, int | None, bool]] = [("", UNMARKED, False)]  # None: not read at all
         self.text: list[str] = []
         self.linked = 0
         self.in_link = False
@@ -70,22 +87,23 @@ class _Blocks(HTMLParser):
     def end_block(self) -> None:
         words = "".join(self.text).split()
         if words:
-            self.blocks.append((" ".join(words), len(words), min(self.linked, len(words)), self.open[-1][1]))
+            self.blocks.append((" ".join(words), len(words), min(self.linked, len(words)), *self.open[-1][1:]))
         self.text, self.linked = [], 0
 
-    def part(self, tag: str, attrs: Sequence[tuple[str, str | None]]) -> int | None:
-        around = self.open[-1][1]
+    def part(self, tag: str, attrs: Sequence[tuple[str, str | None]]) -> tuple[int | None, bool]:
+        """The part of the page that an element is in, and whether names around it hint at a surrounding part."""
+        _, around, hinted = self.open[-1]
         if around is None or tag in UNREAD:
-            return None
-        if around == SURROUNDING or tag in SURROUNDING_TAGS or tag == "header" and around != ARTICLE:
-            return SURROUNDING
+            return None, False
+        named = {name.replace("_", "-") for key, value in attrs if key in ("class", "id", "role") and value for name in value.lower().split()}
+        if tag in ("html", "body"):
+            named = set()
+        if around == SURROUNDING or tag in SURROUNDING_TAGS or tag == "header" and around != ARTICLE or not COMMENT_NAMES.isdisjoint(named):
+            return SURROUNDING, False
+        own = not HINTS.isdisjoint(named)
         if tag in ("article", "main"):
-            return ARTICLE
-        if tag not in ("html", "body"):
-            named = " ".join(value for name, value in attrs if name in ("class", "id", "role") and value)
-            if named and not SURROUNDING_NAMES.isdisjoint(re.split(r"[\s_-]+", named.lower())):
-                return SURROUNDING
-        return around
+            return ARTICLE, own  # an article inside a page that is called "sidebar" is an article
+        return around, hinted or own
 
     def handle_starttag(self, tag: str, attrs: Sequence[tuple[str, str | None]]) -> None:
         if tag == "br":
@@ -96,7 +114,7 @@ class _Blocks(HTMLParser):
             self.end_block()
             if self.open[-1][0] == "p" or self.open[-1][0] == tag == "li":
                 self.open.pop()
-            self.open.append((tag, self.part(tag, attrs)))
+            self.open.append((tag, *self.part(tag, attrs)))
 
     def handle_startendtag(self, tag: str, attrs: Sequence[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)
@@ -147,10 +165,10 @@ def extract_main_text(html: str | None) -> str:
     parser.feed(html or "")
     parser.close()
     parser.end_block()
-    shape = [(0, 0.0), *((words, linked / words) for _, words, linked, _ in parser.blocks), (0, 0.0)]
+    shape = [(0, 0.0), *((words, linked / words) for _, words, linked, _, _ in parser.blocks), (0, 0.0)]
     kept = []
-    for i, (text, _, _, part) in enumerate(parser.blocks):
-        features = (*shape[i], *shape[i + 1], *shape[i + 2], part)
+    for i, (text, _, _, part, hinted) in enumerate(parser.blocks):
+        features = (*shape[i], *shape[i + 1], *shape[i + 2], part, hinted)
         node = block_tree()
         while isinstance(node, tuple):
             node = node[2] if features[node[0]] <= node[1] else node[3]
