@@ -63,6 +63,21 @@ def test_surrogates_are_consistent_distinct_and_of_the_same_type(ready):
     assert re.fullmatch(r"from \d+\.\d+\.\d+\.\d+ with password=[a-f0-9]{16} and \d{4} \d{4} \d{4} \d{4}", new[3]) and "10.1.2.3" not in new[3]
 
 
+def test_whole_names_go_and_stay_the_same_person(ready):
+    # Made-up people for the test.
+    texts = [
+        "John Smith met Mary Jones. Later Smith wrote to Jones, and John's letter came.", "Dr. John Smith and Maria Garcia Lopez spoke; Garcia left.",
+        "Prof. Dr. Anna van der Berg, PETER O'BRIEN and Mr Smith-Jones.", "The Smith of the village.",
+    ]
+    new = {r.doc_id: r.text for r in private_data.replace_private_data(table(ready, texts), "key").collect()}
+    for i in range(3):
+        assert not re.search("John|Smith|Mary|Jones|Maria|Garcia|Lopez|Anna|Berg|PETER|BRIEN", new[i])
+    john, smith, mary, jones = re.fullmatch(r"(\w+) (\w+) met (\w+) (\w+)\. Later \2 wrote to \4, and \1's letter came\.", new[0]).groups()
+    assert john in private_data.GIVEN_NAMES["latin", "male"] and mary in private_data.GIVEN_NAMES["latin", "female"] and smith != jones
+    assert re.fullmatch(rf"Dr\. {john} {smith} and \w+ (\w+) \w+ spoke; \1 left\.", new[1])
+    assert re.fullmatch(r"Prof\. Dr\. \w+ van der \w+, [A-Z]+ [A-Z]+ and Mr \w+\.", new[2]) and new[3] == texts[3]
+
+
 def test_many_addresses_keep_apart(ready):
     values = ready.range(3000).selectExpr("'name' AS kind", "concat('surname', id) AS value")
     attempts = private_data.surrogate_attempts(values, "key")

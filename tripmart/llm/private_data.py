@@ -2,11 +2,15 @@
 
 Addresses, numbers, secrets and names found in a text are replaced by
 surrogates that a secret key decides. A surrogate has the type and format of
-what it replaces (a name keeps its gender and script, a number its layout), so
+what it replaces (a given name keeps its gender and script, a number its layout), so
 texts stay natural. The same value gets the same surrogate everywhere, also
 when it is written in another layout, and two values never share one:
 surrogates that clash are drawn again before any text is changed.
 
+A person is found by a title or a given name. All name words that follow belong
+to the name, and each of them is replaced wherever the same text has it, also
+alone.
+
 Everything is a Spark expression; no text leaves the JVM.
 """
 
@@ -25,20 +29,50 @@ from tripmart.session import prepare, read_table
 
 # Given names by script and gender. A name is replaced by another of its own list.
 GIVEN_NAMES = {
-    ("latin", "female"): "Alice Amelia Barbara Camille Carmen Charlotte Claudia Elizabeth Emily Françoise Heike Isabella Jennifer Katharina Linda Margaret Maria Patricia Sabine Susan Ursula Victoria".split(),
-    ("latin", "male"): "Alejandro Antonio Benjamin Charles Christopher Daniel Friedrich George Guillaume Heinrich James Jürgen Matthew Michael Miguel Patrick Richard Robert Stefan Thomas William Wolfgang".split(),
-    ("cyrillic", "female"): "Анастасия Екатерина Елена Ирина Мария Наталья Ольга Светлана Татьяна Юлия".split(),
-    ("cyrillic", "male"): "Александр Алексей Андрей Владимир Дмитрий Иван Михаил Николай Сергей Юрий".split(),
+    ("latin", "female"): (
+        "Abigail Adriana Agnieszka Aisha Alejandra Alexandra Alice Alicia Alison Amanda Amelia Amy Ana Andrea Angela Anita Anna Anne Annette Antonia Ashley Astrid Audrey "
+        "Barbara Beatrice Beatriz Bernadette Betty Birgit Brenda Brigitte Camille Carla Carmen Carol Caroline Catherine Cecilia Charlotte Chiara Chloe Christina Christine Claire Clara Claudia Cynthia "
+        "Danielle Deborah Denise Diana Diane Dolores Donna Dorothy Eleanor Elena Elisabeth Elizabeth Ellen Emily Emma Erika Esther Eva Evelyn Fatima Fiona Florence Frances Francesca Françoise "
+        "Gabriela Gertrud Giulia Gloria Gudrun Hannah Heather Heike Heidi Helen Helena Hélène Ingrid Irene Isabel Isabella Jacqueline Jane Janet Janice Jasmine Jean Jennifer Jessica Joan Joanna Josephine Joyce Juana Judith Julia Julie "
+        "Karen Karin Katarzyna Katharina Katherine Kathleen Kathryn Katie Kelly Kimberly Kristin Laura Lauren Leila Leticia Linda Lisa Lorraine Louise Lucia Lucy Luisa Madison Magdalena Margaret Margarita Maria María Marie Marina Marta Martha Martina Mary Megan Melissa Michelle Miriam Monica Monika "
+        "Nancy Natalie Nathalie Nicole Nina Nora Olivia Pamela Patricia Paula Petra Philippa Pilar Priya Rachel Rebecca Regina Renate Rita Rosa Rosemary Ruth Sabine Samantha Sandra Sara Sarah Sharon Shirley Silvia Simone Sofia Sonia Sophia Sophie Stephanie Susan Susanne Sylvia "
+        "Tamara Teresa Theresa Tiffany Ursula Valentina Valerie Vanessa Vera Veronica Victoria Virginia Wendy Yasmin Yvonne Zoe"
+    ).split(),
+    ("latin", "male"): (
+        "Aaron Abdullah Adam Adrian Ahmed Alan Albert Alberto Alejandro Alexander Alfred Ali Allen Andreas Andrew Anthony Antoine Antonio Arthur Arturo Benjamin Bernard Bernd Brandon Brian Bruce Bruno Bryan "
+        "Carl Carlos Charles Christian Christopher Claude Craig Daniel David Dennis Diego Dieter Dietrich Dominic Donald Douglas Eduardo Edward Emmanuel Enrique Eric Erich Ernst Ethan Eugene Fabian Felipe Felix Fernando Francesco Francis Francisco François Frank Frederick Friedrich "
+        "Gabriel Gary Geoffrey George Georg Gerald Gerhard Giovanni Giuseppe Gregory Guillaume Günter Gustav Hans Harold Harry Hassan Heinrich Heinz Helmut Henri Henry Herbert Hiroshi Horst Howard Hugo Ibrahim Ignacio Ivan Jack Jacob Jacques Jakob James Jan Jason Javier Jeffrey Jeremy Jerry Jesse Joachim Joe Johann Johannes John Jonathan Jorge Jose José Joseph Joshua Juan Julian Jürgen Justin "
+        "Karl Keith Kenneth Kevin Klaus Krzysztof Kurt Kyle Larry Lars Laurent Lawrence Leonard Leonardo Liam Lorenzo Louis Luca Lucas Luis Lukas Manfred Manuel Marcel Marco Marcus Mario Mark Markus Martin Matthew Matthias Maurice Max Maximilian Michael Michel Miguel Mohamed Mohammed Muhammad "
+        "Nathan Nicholas Nicolas Niels Noah Norbert Oliver Olivier Omar Oscar Otto Pablo Patrick Paul Pedro Peter Philip Philippe Pierre Piotr Rafael Rainer Ralph Ramon Raymond Ricardo Richard Robert Roberto Roger Roland Ronald Rudolf Russell Ryan "
+        "Samuel Sebastian Sergio Simon Stefan Stephen Steven Terry Theodore Thomas Timothy Tobias Tyler Ulrich Uwe Vincent Walter Wayne Werner Wilhelm William Wolfgang Xavier Yusuf Zachary"
+    ).split(),
+    ("cyrillic", "female"): (
+        "Алина Алла Анастасия Анна Валентина Вера Виктория Галина Дарья Екатерина Елена Елизавета Ирина Ксения Лариса Любовь Людмила Марина Мария Надежда Наталия Наталья Нина Оксана Ольга Полина Светлана София Тамара Татьяна Юлия"
+    ).split(),
+    ("cyrillic", "male"): (
+        "Александр Алексей Анатолий Андрей Антон Артём Борис Вадим Валерий Василий Виктор Виталий Владимир Вячеслав Геннадий Георгий Григорий Дмитрий Евгений Егор Иван Игорь Илья Кирилл Константин Леонид Максим Михаил Никита Николай Олег Павел Пётр Роман Сергей Станислав Степан Фёдор Юрий"
+    ).split(),
 }
-TITLES = "Mr Mrs Ms Dr Prof Herr Frau Monsieur Madame Señor Señora".split()
+TITLES = "Mr Mrs Ms Miss Dr Prof Professor Herr Frau Monsieur Madame Señor Señora".split()
 # Syllables that surrogate surnames are built from, sixteen for each script.
 SYLLABLES = {
     "latin": "ba den fer gan hol kes lim mar nor pel quin ros sal tor ven wick".split(),
     "cyrillic": "бал вер гор дем зар кал лит мор нев пет рос сем тар фил чер шум".split(),
 }
 
-NAME = r"\p{Lu}[\p{L}'’-]{1,30}"
-GIVEN = "|".join(name for names in GIVEN_NAMES.values() for name in names)
+def _any_of(words: list[str]) -> str:
+    """A pattern for any of the words, told apart by their first letter first."""
+    rest = {first: "|".join(sorted((w[1:] for w in words if w[0] == first), key=len, reverse=True)) for first in sorted({w[0] for w in words})}
+    return "(?:" + "|".join(f"{first}(?:{more})" for first, more in rest.items()) + ")"
+
+
+NAME = r"\p{Lu}(?:\p{L}{1,30}|(?=['’]\p{L}{2}))(?:['’-]\p{L}{2,30}){0,3}"
+BETWEEN = r"(?:\p{Lu}\.|van|von|der|den|de|da|das|dos|del|della|di|du|la|le|el|al|bin|ibn|y|zu|zur)"
+# A title or a given name and all the name words after it.
+PERSON = (
+    rf"(?<!\p{{L}})(?=\p{{Lu}})(?:(?:{'|'.join(TITLES)})\.?|(?iu:{_any_of([name for names in GIVEN_NAMES.values() for name in names])})(?:-\p{{L}}{{2,30}})?)"
+    rf"(?:(?: {BETWEEN}){{0,3}} {NAME}){{1,5}}"
+)
 SECRET_LABEL = r"(?:password|passwd|secret|token|api[_-]?key)\s{0,3}[=:]\s{0,3}[\"']?"
 # What counts as personal data, in the order of preference at one place of the text.
 PATTERNS = {
@@ -49,12 +83,28 @@ PATTERNS = {
     "phone": r"\+\d{1,3}[ .-]?\(?\d{2,4}\)?[ .-]?\d{3,4}[ .-]?\d{3,4}\b|\(\d{3}\) ?\d{3}[ .-]\d{4}\b|\b\d{3}[.-]\d{3}[.-]\d{4}\b",
     "card": r"\b\d(?:[ -]?\d){12,18}\b",
     "number": r"\b\d{3}-\d{2}-\d{4}\b",
-    "name": rf"\b(?:(?:{GIVEN})|(?:{'|'.join(TITLES)})\.?) {NAME}",
 }
 PRIVATE = "|".join(f"(?:{p})" for p in PATTERNS.values())
 BROADCAST_ROWS = 200_000
 
 
+def _private_pattern(text: Column) -> Column:
+    """What to replace in a text: the patterns above and every word of the names that the text has."""
+    people = F.regexp_extract_all(text, F.lit(PERSON), F.lit(0))
+    words = F.flatten(F.transform(people, lambda person: F.regexp_extract_all(person, F.lit(NAME), F.lit(0))))
+    names = F.reverse(F.array_sort(F.array_except(words, F.array(*map(F.lit, TITLES)))))  # longer ones before their beginnings
+    return F.when(F.size(names) > 0, F.concat(F.lit(rf"{PRIVATE}|(?<!\p{{L}})(?:"), F.array_join(names, "|"), F.lit(r")(?!\p{L})"))).otherwise(PRIVATE)
+
+
+def _renamed(name: Column, key: str) -> Column:
+    """For a lower-case given name another of its list; null for other words."""
+    renamed = {}
+    for (script, gender), names in GIVEN_NAMES.items():
+        turn = 1 + int(hashlib.sha256(f"{key}|{script}|{gender}".encode()).hexdigest(), 16) % (len(names) - 1)
+        renamed |= {name.lower(): names[(i + turn) % len(names)].lower() for i, name in enumerate(names)}
+    return F.element_at(F.from_json(F.lit(json.dumps(renamed)), "map<string,string>"), name)
+
+
 def _with(items: Column, **fields: Callable[[Column], Column]) -> Column:
     """Add fields to an array of structs, each built from the fields before it.
 
@@ -71,15 +121,14 @@ def _with(items: Column, **fields: Callable[[Column], Column]) -> Column:
 
 
 def _entities(found: Column) -> Column:
-    """For each match its kind, lead (kept or renamed), core (replaced) and value (the core in one standard form)."""
+    """For each match its kind, lead (kept), core (replaced) and value (the core in one standard form)."""
 
     def kind(e: Column) -> Column:
-        return reduce(lambda rest, k: F.when(e["found"].rlike(f"^(?:{PATTERNS[k]})$"), k).otherwise(rest), reversed(PATTERNS), F.lit("name"))
+        return reduce(lambda rest, k: F.when(e["found"].rlike(f"^(?:{PATTERNS[k]})$"), k).otherwise(rest), reversed(PATTERNS), F.when(_renamed(F.lower(e["found"]), "").isNotNull(), "given").otherwise("name"))
 
     def lead(e: Column) -> Column:
         return (
             F.when(e["kind"] == "secret", F.regexp_extract(e["found"], rf"^(?i:{SECRET_LABEL})", 0))
-            .when(e["kind"] == "name", F.regexp_extract(e["found"], r"^\S+ ", 0))
             .when(e["kind"] == "phone", F.regexp_extract(e["found"], r"^(.*?)(?:\d\D*){10}$", 1))
             .otherwise("")
         )
@@ -139,6 +188,7 @@ def _surrogates(entities: Column, key: str) -> Column:
             .when(e["kind"] == "card", card(e))
             .when(e["kind"] == "secret", secret)
             .when(e["kind"] == "account", account)
+            .when(e["kind"] == "given", _renamed(e["value"], key))
             .when(e["kind"] == "name", name(e))
             .otherwise(F.substr(e["digits"], F.lit(1), F.length(e["value"])))
         )
@@ -165,17 +215,7 @@ def _written_like(e: Column) -> Column:
 
     laid = F.aggregate(F.split(e["core"], ""), start, step, lambda done: done["text"])
     name = F.when(e["core"] == F.upper(e["core"]), F.upper(e["surrogate"])).otherwise(F.initcap(e["surrogate"]))
-    return F.when(e["kind"].isin("phone", "card", "number", "account"), laid).when(e["kind"] == "name", name).otherwise(e["surrogate"])
-
-
-def _renamed_lead(e: Column, key: str) -> Column:
-    """A given name becomes another of its list; every other lead stays."""
-    renamed = {}
-    for (script, gender), names in GIVEN_NAMES.items():
-        turn = 1 + int(hashlib.sha256(f"{key}|{script}|{gender}".encode()).hexdigest(), 16) % (len(names) - 1)
-        renamed |= {name: names[(i + turn) % len(names)] for i, name in enumerate(names)}
-    pairs = F.from_json(F.lit(json.dumps({f"{a} ": f"{b} " for a, b in renamed.items()})), "map<string,string>")
-    return F.when(e["kind"] == "name", F.coalesce(F.element_at(pairs, e["lead"]), e["lead"])).otherwise(e["lead"])
+    return F.when(e["kind"].isin("phone", "card", "number", "account"), laid).when(e["kind"].isin("name", "given"), name).otherwise(e["surrogate"])
 
 
 def surrogate_attempts(values: DataFrame, key: str) -> DataFrame:
@@ -200,20 +240,21 @@ def replace_private_data(docs: DataFrame, key: str, id_column: str = "doc_id", t
     Null and empty texts, and texts without personal data, stay as they are.
     Rows with null or repeated ids are replaced like all others.
     """
-    found = F.regexp_extract_all(text, F.lit(PRIVATE), F.lit(0))
+    found = F.regexp_extract_all(text, _private_pattern(F.col(text)), F.lit(0))
     entities = docs.select(F.col(id_column).alias("__id"), F.explode(_entities(F.array_distinct(found))).alias("e"))
     # Stored once: a few values per text that has any, read again for the clashes.
-    mentions = entities.select("__id", "e.kind", "e.value").distinct().checkpoint()
+    mentions = entities.select("__id", "e.kind", "e.value").filter("kind <> 'given'").distinct().checkpoint()
     again = surrogate_attempts(mentions.select("kind", "value").distinct(), key).filter("attempt > 0")
     by_text = mentions.join(again, ["kind", "value"]).groupBy("__id").agg(
         F.map_from_entries(F.collect_list(F.struct(F.concat_ws("|", "kind", "value"), "attempt"))).alias("__attempts")
     ).checkpoint()
-    known = docs.join(broadcast_if_small(by_text, BROADCAST_ROWS), F.col(id_column).eqNullSafe(F.col("__id")), "left").withColumn("__found", found)
+    known = docs.join(broadcast_if_small(by_text, BROADCAST_ROWS), F.col(id_column).eqNullSafe(F.col("__id")), "left")
+    known = known.withColumn("__pattern", _private_pattern(F.col(text))).withColumn("__found", F.regexp_extract_all(text, "__pattern", F.lit(0)))
     drawn = _surrogates(
         _with(_entities(F.col("__found")), attempt=lambda e: F.coalesce(F.element_at("__attempts", F.concat_ws("|", e["kind"], e["value"])), F.lit(0))), key
     )
-    stand_ins = F.transform(drawn, lambda e: F.concat(_renamed_lead(e, key), _written_like(e)))
-    joined = F.array_join(F.zip_with(F.split(text, PRIVATE, -1), stand_ins, lambda gap, new: F.concat(gap, F.coalesce(new, F.lit("")))), "")
+    stand_ins = F.transform(drawn, lambda e: F.concat(e["lead"], _written_like(e)))
+    joined = F.array_join(F.zip_with(F.split(text, F.col("__pattern"), -1), stand_ins, lambda gap, new: F.concat(gap, F.coalesce(new, F.lit("")))), "")
     changed = F.when(F.size("__found") > 0, joined).otherwise(F.col(text))
     return known.select(*[changed.alias(c) if c == text else F.col(c) for c in docs.columns])
 
