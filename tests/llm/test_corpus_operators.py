@@ -155,6 +155,17 @@ def test_near_duplicates_share_a_class(ready):
     assert jaccard_join.near_duplicate_classes(table(ready, texts).limit(0)).count() == 0
 
 
+def test_longer_lines_may_differ_in_more_words(ready):
+    words = [f"{w}{i}" for i, w in enumerate(made_up_words(6, 200))]
+
+    def changed(n: int, length: int = 200) -> str:
+        return " ".join(f"{w}x{n}" if i % (length // n) == 0 and i // (length // n) < n else w for i, w in enumerate(words[:length]))
+
+    texts = [" ".join(words), changed(2), changed(20), changed(25), " ".join(words[3:190]), " ".join(words[:29]), changed(2, 29), changed(3, 29)]
+    rows = {r.doc_id: r.lines_removed for r in line_dedup.without_repeated_lines(table(ready, texts)).collect()}
+    assert [rows[i] for i in range(8)] == [0, 1, 1, 0, 1, 0, 1, 0]
+
+
 @pytest.mark.parametrize("bucket", [4_000, 30])
 def test_near_duplicates_within_one_template(ready, monkeypatch, bucket):
     monkeypatch.setattr(jaccard_join, "BUCKET", bucket)
