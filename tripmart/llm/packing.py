@@ -16,28 +16,19 @@ import os
 import zlib
 from collections import defaultdict
 from collections.abc import Iterator, Mapping
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from tokenizers import Tokenizer
 
 from tripmart.llm.ranking import bucket_count, rank_in_groups, seeded_unit
 from tripmart.llm.texts import prepare_texts
-from tripmart.llm.words import WordEncoder
+from tripmart.llm.vocabulary import byte_encoding
 from tripmart.session import read_table
 
 END_OF_DOCUMENT = 0
 
 
-@lru_cache(maxsize=1)
-def _encoder(path: str) -> WordEncoder:
-    tokenizer = Tokenizer.from_file(path)
-    tokenizer.encode_special_tokens = True
-    return WordEncoder(lambda text: tokenizer.encode(text, add_special_tokens=False).ids)
-
-
 def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int, key: str = "doc_id", text: str = "text") -> DataFrame:
     """Tokenise every row and cut it: its key, ``piece``, ``start``, ``length`` and ``ids_crc32``.
 
@@ -50,11 +41,11 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int, key: str =
     end = np.array([END_OF_DOCUMENT], dtype="<u4").tobytes()
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _encoder(tokenizer_path)
+        encode = byte_encoding(tokenizer_path).encode_ordinary
         for batch in batches:
             rows, out = [], []
             for row, value in enumerate(batch.column(1)):
-                ids = encoder.ids(value.as_py()) + end
+                ids = np.array(encode(value.as_py() or ""), dtype="<u4").tobytes() + end
                 total = len(ids) // 4
                 stops = range((total - 1) % capacity + 1, total + 1, capacity)
                 for piece, stop in enumerate(stops):
