@@ -8,6 +8,7 @@ from pathlib import Path
 import pytest
 
 from tripmart import session
+from tripmart.operators.loading import TableStore
 from tripmart.streaming import landing, paged_api
 
 
@@ -40,7 +41,7 @@ def test_page_stream_resumes_with_new_pages_and_ends_at_an_empty_one(spark, tmp_
     put_page(pages, 2, 2, one_record("v2"))
     second = load()
     assert second == sorted([*first, (1, 3, "v3"), (2, 2, "v2"), (2, 3, "v3")])
-    added = spark.read.parquet(f"{out}/records/batch=1")
+    added = spark.read.parquet(f"{out}/records").filter("batch = 1")
     assert sorted((r.feed_id, r.page_no) for r in added.collect()) == [(1, 3), (2, 2), (2, 3)]
     put_page(pages, 1, 6, one_record("after the end"))
     assert load() == second
@@ -76,3 +77,36 @@ def test_lines_of_one_file_are_numbered_across_tasks(spark, tmp_path):
     rows = landing.read_stream_output(spark, f"{tmp_path}/out/quarantine").collect()
     assert len(rows) == 5002
     assert all(r.text == f"not JSON {r.line_no}" for r in rows)
+
+
+def test_streams_into_one_target_keep_apart(spark, tmp_path):
+    session.prepare(spark)
+    for name, n in (("a", 3), ("b", 5)):
+        (tmp_path / name).mkdir()
+        (tmp_path / name / f"{name}.jsonl").write_text("not JSON\n" * n)
+        landing.stream_ride_lines(spark, str(tmp_path / name), f"{tmp_path}/out", f"{tmp_path}/checkpoint-{name}")
+    assert landing.read_stream_output(spark, f"{tmp_path}/out/quarantine").count() == 8
+
+
+def test_ride_merges_survive_a_reset_checkpoint(spark, tmp_path):
+    session.prepare(spark)
+
+    def arrive(batch: int, ids: range) -> None:
+        # Made-up rides without passengers or stops.
+        rides = spark.range(ids.start, ids.stop).selectExpr(
+            f"{batch}L AS batch_id", "concat('ride-', id) AS record_hash", f"named_struct('status', 'status {batch}') AS Payment",
+            "CAST(array() AS array<struct<name:string,rating:double>>) AS passengers", "CAST(array() AS array<struct<lon:double,lat:double>>) AS Stops",
+        )
+        rides.coalesce(1).write.mode("append").parquet(f"{tmp_path}/incoming-{batch}")
+
+    store = TableStore.fresh(spark, session.run_folder(spark, "test-reset"), "tripmart_test")
+    # The second stream starts from an empty checkpoint at the first one's path, so its batches have the same ids.
+    for batch, ids in ((1, range(9)), (2, range(5, 16))):
+        arrive(batch, ids)
+        schema = spark.read.parquet(f"{tmp_path}/incoming-{batch}").schema
+        checkpoint = tmp_path / "checkpoint"
+        if checkpoint.exists():
+            checkpoint.rename(tmp_path / "old-checkpoint")
+        landing.stream_ride_merges(spark, f"{tmp_path}/incoming-{batch}", schema, store, str(checkpoint))
+    status = {r.record_hash: r.payment__status for r in store.read("rides").collect()}
+    assert status == {f"ride-{i}": "status 1" if i < 5 else "status 2" for i in range(16)}

@@ -1,16 +1,15 @@
 """Loading batches into stored tables by replace, append or merge.
 
 A :class:`TableStore` keeps the tables of one dataset as Parquet under a root
-folder, registered in the session catalog. Replace and merge write the new
-version of a table to a fresh folder and repoint the catalog name, so a
-table can be rebuilt from a query that reads its previous version and a
-reader never sees a half-written table. Append adds files to the table's
+folder, registered in the session catalog. Replace writes the new rows to a
+fresh folder before the table's name points there, so a table can be rebuilt
+from a query that reads its previous rows. Append adds files to the table's
 folder and widens the table's schema when a batch brings a new column.
 
-A merged table is filed into folders by a hash of its key. A merge reads and
-rewrites only the folders that hold a key of the batch; all others keep their
-files, so a small batch costs little however large the table is. The files
-that a merge replaces stay below the store's root, for readers still at work.
+A merged table is partitioned by a hash of its key. A merge reads only the
+partitions that hold a key of the batch and replaces them by Spark's dynamic
+partition overwrite; all others keep their files, so a small batch costs
+little however large the table is.
 
 Merges are version-aware: a stored row is replaced only by an incoming row
 with the same key and an equal or newer version, so merging a batch a second
@@ -20,11 +19,11 @@ time, or an older batch after a newer one, changes nothing.
 from __future__ import annotations
 
 import uuid
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tripmart.sinks.parquet import write_partitioned
-from tripmart.sinks.warehouse import create_database, repoint_table
+from tripmart.sinks.warehouse import create_database, create_partitioned_table, replace_partitions
 
 FOLDER_COLUMN = "key_folder"
 
@@ -69,19 +68,19 @@ class TableStore:
             table = table.filter(F.col(FOLDER_COLUMN).isin(folders))
         return table.drop(FOLDER_COLUMN)
 
-    def folder_versions(self, name: str) -> dict[int, str]:
-        """Which version of each key folder a merged table holds; empty for any other table."""
+    def is_merged(self, name: str) -> bool:
+        """Whether the table exists and is partitioned by its key."""
         if not self.exists(name):
-            return {}
+            return False
         properties = self.spark.sql(f"SHOW TBLPROPERTIES {_quoted(self.database, name)}").collect()
-        versions = {int(r.key.rsplit(".", 1)[1]): r.value for r in properties if r.key.startswith(f"{FOLDER_COLUMN}.")}
-        if versions and len(versions) != self.key_folders:
-            raise ValueError(f"table {name!r} has {len(versions)} key folders, not {self.key_folders}")
-        return versions
+        folders = {int(r.value) for r in properties if r.key == FOLDER_COLUMN}
+        if folders - {self.key_folders}:
+            raise ValueError(f"table {name!r} has {folders.pop()} key folders, not {self.key_folders}")
+        return bool(folders)
 
     def touched_folders(self, name: str, keys: DataFrame, key: str) -> list[int] | None:
         """The folders of a merged table in which ``keys`` belong; None if the table has no such folders."""
-        if not self.folder_versions(name):
+        if not self.is_merged(name):
             return None
         return sorted(r[0] for r in keys.select(self._folder(key)).distinct().collect())
 
@@ -89,27 +88,15 @@ class TableStore:
         return F.pmod(F.xxhash64(key), F.lit(self.key_folders)).cast("int").alias(FOLDER_COLUMN)
 
     def replace_folders(self, name: str, df: DataFrame, key: str, folders: list[int] | None = None) -> DataFrame:
-        """Make ``df`` the only rows of the table's ``folders`` (None: of the whole table).
-
-        The new files are written in full before the table's name points to them.
-        """
-        version = f"v_{uuid.uuid4().hex[:12]}"
-        location = f"{self.root}/{name}"
-        write_partitioned(df.select("*", self._folder(key)), f"{location}/{version}", [FOLDER_COLUMN])
-        versions = {} if folders is None else self.folder_versions(name)
-        versions |= dict.fromkeys(range(self.key_folders) if folders is None else folders, version)
-        written = f"{name}_{version}"
-        ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema.fields)
-        properties = ", ".join(f"'{FOLDER_COLUMN}.{n}' = '{v}'" for n, v in versions.items())
-        self.spark.sql(
-            f"CREATE TABLE {_quoted(self.database, written)} ({ddl}, {FOLDER_COLUMN} int) USING parquet "
-            f"PARTITIONED BY ({FOLDER_COLUMN}) LOCATION '{location}' TBLPROPERTIES ({properties})"
-        )
-        places = " ".join(
-            f"PARTITION ({FOLDER_COLUMN} = {n}) LOCATION '{location}/{v}/{FOLDER_COLUMN}={n}'" for n, v in versions.items()
-        )
-        self.spark.sql(f"ALTER TABLE {_quoted(self.database, written)} ADD {places}")
-        repoint_table(self.spark, self.database, written, name)
+        """Make ``df`` the only rows of the table's ``folders`` (None: of the whole table)."""
+        filed = df.select("*", self._folder(key))
+        if folders is None:
+            filed = filed.checkpoint()  # it may come from the table that is dropped
+            create_partitioned_table(self.spark, self.database, name, filed.schema, [FOLDER_COLUMN], f"{self.root}/{name}/v-{uuid.uuid4().hex[:12]}")
+            self.spark.sql(f"ALTER TABLE {_quoted(self.database, name)} SET TBLPROPERTIES ('{FOLDER_COLUMN}' = '{self.key_folders}')")
+            folders = []
+        touched = self.spark.createDataFrame([(n,) for n in folders], f"{FOLDER_COLUMN} int")
+        replace_partitions(filed, self.database, name, touched)
         return self.read(name)
 
     def replace(self, name: str, df: DataFrame) -> DataFrame:
@@ -128,7 +115,7 @@ class TableStore:
         """
         if not self.exists(name):
             return self.replace(name, df)
-        if self.folder_versions(name):
+        if self.is_merged(name):
             raise ValueError(f"table {name!r} is merged on a key; appending could repeat keys")
         stored = self.read(name)
         new_cols = [f for f in df.schema.fields if f.name not in stored.columns]

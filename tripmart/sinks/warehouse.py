@@ -9,8 +9,12 @@ and a table may be rebuilt from a query that reads its previous version.
 from __future__ import annotations
 
 import uuid
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 
 def create_database(spark: SparkSession, name: str, location: str | None = None) -> None:
@@ -39,6 +43,45 @@ def repoint_table(spark: SparkSession, database: str, written: str, name: str) -
     return spark.table(f"`{database}`.`{name}`")
 
 
+def create_partitioned_table(spark: SparkSession, database: str, name: str, schema: StructType, partition_by: list[str], location: str) -> None:
+    """Create an empty table at ``location`` whose partitions :func:`replace_partitions` replaces one by one."""
+    create_database(spark, database)
+    spark.sql(f"DROP TABLE IF EXISTS `{database}`.`{name}`")
+    fields = sorted(schema.fields, key=lambda f: f.name in partition_by)  # partition columns come last
+    ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in fields)
+    spark.sql(
+        f"CREATE TABLE `{database}`.`{name}` ({ddl}) USING parquet OPTIONS (partitionOverwriteMode 'dynamic') "
+        f"PARTITIONED BY ({', '.join(f'`{c}`' for c in partition_by)}) LOCATION '{location}'"
+    )
+
+
+def replace_partitions(rows: DataFrame, database: str, name: str, touched: DataFrame) -> DataFrame:
+    """Make ``rows`` the only ones in the ``touched`` partitions of a table; all others keep their files.
+
+    ``touched`` lists the partitions, its columns being those that the table is
+    partitioned by. One that gets no row is emptied. ``rows`` may come from the
+    table itself: they are kept in the shared checkpoint folder before any file
+    is replaced. Columns that the table lacks are added to it.
+    """
+    spark, table = rows.sparkSession, f"`{database}`.`{name}`"
+    parts = touched.columns
+    kept = rows.checkpoint()
+    stored = spark.table(table)
+    new = [f for f in kept.schema.fields if f.name not in stored.columns]
+    if new:
+        spark.sql(f"ALTER TABLE {table} ADD COLUMNS ({', '.join(f'`{f.name}` {f.dataType.simpleString()}' for f in new)})")
+        stored = spark.table(table)
+    aligned = [(F.col(f"`{f.name}`") if f.name in kept.columns else F.lit(None)).cast(f.dataType).alias(f.name) for f in stored.schema.fields]
+    kept.select(*aligned).hint("rebalance", *parts).write.mode("overwrite").insertInto(table)
+    same = reduce(and_, [touched[c].eqNullSafe(kept[c]) for c in parts])
+    values = ", ".join(f"CAST(NULL AS {f.dataType.simpleString()})" for f in stored.schema.fields if f.name not in parts)
+    for row in touched.join(kept.select(*parts).distinct(), same, "left_anti").collect():
+        place = ", ".join(f"`{c}` = " + ("NULL" if row[c] is None else f"'{row[c]}'") for c in parts)
+        spark.sql(f"INSERT OVERWRITE TABLE {table} PARTITION ({place}) SELECT {values} WHERE false")
+    spark.catalog.refreshTable(f"{database}.{name}")
+    return spark.table(table)
+
+
 def store_view(df: DataFrame, name: str) -> DataFrame:
     """Name a query so that later SQL can use it; nothing is computed."""
     df.createOrReplaceTempView(name)

@@ -7,8 +7,10 @@ batch, so a stop at any point neither loses nor repeats input:
 
 * trip files land through the Parquet file sink, whose metadata log makes each
   micro-batch's files visible exactly once;
-* ride lines and status changes are written by ``foreachBatch`` to outputs
-  keyed by the batch id, so replaying a batch rewrites the same output.
+* ride lines are written by ``foreachBatch`` to a folder for each stream and
+  batch, so replaying a batch rewrites its own output, and another stream, or
+  the same one after its checkpoint was reset, writes beside it;
+* ride status changes are merged, which changes nothing when repeated.
 """
 
 from __future__ import annotations
@@ -33,6 +35,12 @@ def _run(query_writer) -> None:
         raise q.exception()
 
 
+def batch_folder(spark: SparkSession, checkpoint: str, batch_id: int) -> str:
+    """Where a micro-batch's output goes below its target: batch ids start again in every stream, so the stream's own id comes first."""
+    stream = spark.read.json(f"{checkpoint}/metadata").first()["id"]
+    return f"stream={stream}/batch={batch_id}"
+
+
 def land_trip_files_stream(
     spark: SparkSession, incoming: str, schema_ddl: str | StructType, lake_root: str, service: str, checkpoint: str, files_per_batch: int = 1
 ) -> str:
@@ -83,15 +91,16 @@ def stream_ride_lines(spark: SparkSession, incoming: str, target: str, checkpoin
 
     def write(batch: DataFrame, batch_id: int) -> None:
         records, quarantine = ride_lines(number_lines(batch))
-        records.write.mode("overwrite").parquet(f"{target}/records/batch={batch_id}")
-        quarantine.write.mode("overwrite").parquet(f"{target}/quarantine/batch={batch_id}")
+        folder = batch_folder(spark, checkpoint, batch_id)
+        records.write.mode("overwrite").parquet(f"{target}/records/{folder}")
+        quarantine.write.mode("overwrite").parquet(f"{target}/quarantine/{folder}")
 
     _run(lines.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint))
 
 
 def read_stream_output(spark: SparkSession, folder: str) -> DataFrame:
-    """Rows written by a batch-keyed stream, without the batch column."""
-    return spark.read.parquet(folder).drop("batch")
+    """Rows written in folders for each stream and batch, without those columns."""
+    return spark.read.parquet(folder).drop("stream", "batch")
 
 
 def stream_ride_merges(
@@ -99,26 +108,10 @@ def stream_ride_merges(
 ) -> RideLoader:
     """Merge ride document batches into the rides tables as they arrive, one file per micro-batch.
 
-    The micro-batches applied are recorded in the store for each stream, which
-    its checkpoint folder names: a replayed batch is skipped, and a stream with
-    a new checkpoint, whose ids start again, loads all its batches. The merge
-    itself is version-aware, so applying a batch twice changes nothing either
-    way.
+    A merge replaces a ride only by an equal or newer version, so a batch that
+    is replayed, or loaded again after the checkpoint was reset, changes nothing.
     """
     loader = RideLoader(store)
     stream = spark.readStream.schema(schema_ddl).option("maxFilesPerTrigger", 1).parquet(incoming)
-
-    def applied() -> int:
-        if not store.exists("_applied_batches"):
-            return -1
-        last = store.read("_applied_batches").filter(F.col("stream") == checkpoint).agg(F.max("batch_id")).first()[0]
-        return -1 if last is None else last
-
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        if batch_id <= applied():
-            return
-        loader.merge(batch)
-        store.append("_applied_batches", spark.range(1).select(F.lit(checkpoint).alias("stream"), F.lit(batch_id).cast("bigint").alias("batch_id")))
-
-    _run(stream.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint))
+    _run(stream.writeStream.foreachBatch(lambda batch, _: loader.merge(batch)).option("checkpointLocation", checkpoint))
     return loader

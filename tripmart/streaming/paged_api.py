@@ -26,6 +26,7 @@ from pyspark.sql.datasource import DataSource, DataSourceReader, DataSourceStrea
 from tripmart.functions.strict_json import is_json
 from tripmart.operators.relational import broadcast_if_small
 from tripmart.plans.ingest import EMPTY_PAGE, feed_pages, page_records
+from tripmart.streaming.landing import batch_folder
 
 PAGE_SCHEMA = "feed_id bigint, page_no int, body string"
 PAGES_PER_TASK = 100
@@ -165,11 +166,12 @@ def stream_api_pages(spark: SparkSession, pages_root: str, target: str, checkpoi
 
     def write(batch: DataFrame, batch_id: int) -> None:
         pages = batch.checkpoint()
+        folder = batch_folder(spark, checkpoint, batch_id)
         empty = pages.filter(F.col("body").rlike(EMPTY_PAGE)).groupBy("feed_id").agg(F.min("page_no").alias("end"))
-        empty.write.mode("overwrite").parquet(f"{target}/ends/batch={batch_id}")
+        empty.write.mode("overwrite").parquet(f"{target}/ends/{folder}")
         ends = batch.sparkSession.read.schema("feed_id bigint, end int").parquet(f"{target}/ends").groupBy("feed_id").agg(F.min("end").alias("end"))
         kept = pages.join(broadcast_if_small(ends, BROADCAST_FEEDS), "feed_id", "left").filter("end IS NULL OR page_no < end").drop("end")
-        checked_records(kept).write.mode("overwrite").parquet(f"{target}/records/batch={batch_id}")
+        checked_records(kept).write.mode("overwrite").parquet(f"{target}/records/{folder}")
 
     pages = spark.readStream.format(PagedApiDataSource.name()).option("path", pages_root).load()
     q = pages.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
