@@ -45,6 +45,12 @@ def test_shards_hold_the_mixture(ready):
     assert sharding.interleaved_shards(docs.limit(0), 8, "doc_id", "source").count() == 0
 
 
+def test_shards_of_many_rows_have_their_starts(ready):
+    rows = 400_000_000
+    starts = ready.range(8).select(sharding.shard_start(sharding.F.col("id").cast("int"), rows, 8)).collect()
+    assert [r[0] for r in starts] == [i * rows // 8 for i in range(8)]
+
+
 def test_surrogates_are_consistent_distinct_and_of_the_same_type(ready):
     # Made-up personal data for the test.
     texts = [

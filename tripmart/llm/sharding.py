@@ -8,13 +8,18 @@ are the shards. Shard sizes in rows differ by one at most.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripmart.llm.ranking import bucket_count, rank_in_groups, seeded_unit
 from tripmart.session import prepare, read_table
 
 
+def shard_start(shard: Column, rows: int, shards: int) -> Column:
+    """The place of a shard's first row when ``rows`` are cut into ``shards`` of equal size."""
+    return F.ceil(shard.cast("long") * F.lit(rows).cast("long") / F.lit(shards)).cast("long")
+
+
 def interleaved_shards(rows: DataFrame, shards: int, key: str, source: str, seed: int = 0) -> DataFrame:
     """Add ``shard`` (0 to ``shards`` - 1) and ``slot`` (0, 1, ... within the shard).
 
@@ -36,7 +41,7 @@ def interleaved_shards(rows: DataFrame, shards: int, key: str, source: str, seed
     )
     ordered = rank_in_groups(spread.withColumn("__all", F.lit(0)), ["__all"], "__share", [source, *ties], buckets, "__place")
     shard = F.floor(F.col("__place") * shards / F.lit(max(n, 1))).cast("int")
-    first = F.ceil(F.col("shard") * F.lit(n) / F.lit(shards)).cast("long")
+    first = shard_start(F.col("shard"), n, shards)
     return ordered.withColumn("shard", shard).withColumn("slot", F.col("__place") - first).select(*kept.columns, "shard", "slot")
 
 
