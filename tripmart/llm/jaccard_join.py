@@ -50,7 +50,7 @@ class _WordHashes(dict):
 
 
 @lru_cache(maxsize=1)
-def _word_hashes() -> _WordHashes:
+def word_hashes() -> _WordHashes:
     return _WordHashes()
 
 
@@ -59,7 +59,7 @@ def shingle_set(text: str | None, size: int = 5) -> np.ndarray:
     words = (text or "").lower().split()
     if not words:
         return np.zeros(0, np.uint64)
-    hashes = np.fromiter(map(_word_hashes().__getitem__, words), dtype=np.uint64, count=len(words))
+    hashes = np.fromiter(map(word_hashes().__getitem__, words), dtype=np.uint64, count=len(words))
     n = max(1, len(words) - size + 1)
     mixed = np.zeros(n, np.uint64)
     for i in range(min(size, len(words))):
