@@ -6,11 +6,15 @@ import pytest
 from conftest import assert_matches_sql
 from pyspark.sql import functions as F
 
+from tripmart import session
 from tripmart.functions.naming import ColumnNameError
+from tripmart.operators import impute
 from tripmart.operators.impute import impute_upper_median, upper_medians
 from tripmart.operators.ordering import add_row_index
+from tripmart.operators.quality import CheckFailed
 from tripmart.plans import etl
-from tripmart.sources.jdbc import read_table
+from tripmart.sinks.jdbc import replace_table
+from tripmart.sources.jdbc import embedded_derby_url, read_table
 from tripmart.sources.lake import read_partitions
 
 
@@ -85,11 +89,30 @@ def test_chunked_durations(spark, sf001, odd):
     assert_matches_sql(etl.run_chunked_trip_durations(spark, odd), odd, etl.CHUNKED_TRIP_DURATIONS_SQL)
 
 
-def test_upper_median_refines_a_wide_bracket(spark, monkeypatch):
-    from tripmart.operators import impute
-
-    monkeypatch.setattr(impute, "ACCURACY", 50)
-    monkeypatch.setattr(impute, "MAX_COLLECTED_VALUES", 10)
+def test_upper_median_narrows_all_columns(spark, monkeypatch):
+    monkeypatch.setattr(impute, "BINS", 4)
     values = [float((i * 7919) % 1000) / 7 for i in range(1000)]
-    df = spark.createDataFrame([(v,) for v in values], "x double")
-    assert impute.upper_medians(df, ["x"])["x"] == sorted(values)[500]
+    wide = [10.0 ** (i % 600 - 300) * (-1) ** i for i in range(999)] + [float("inf")]
+    df = spark.createDataFrame(list(zip(values, wide, [1.5] * 1000)), "x double, y double, z double")
+    assert impute.upper_medians(df, ["x", "y", "z"]) == {"x": sorted(values)[500], "y": sorted(wide)[500], "z": 1.5}
+
+
+def test_failed_check_stops_the_job_before_tables_are_published(spark, sf0001, monkeypatch):
+    monkeypatch.setattr(etl, "filter_positive", lambda df, columns: df)
+    job = etl.CleanGreenTripsJob(spark, sf0001)
+    job.database = "tripmart_check_test"
+    with pytest.raises(CheckFailed):
+        job.run()
+    assert not spark.catalog.tableExists("tripmart_check_test.green_trips_clean")
+
+
+def test_skewed_column_is_read_in_even_ranges(spark):
+    url = embedded_derby_url(session.run_folder(spark, "test-ranges"))
+    rows = spark.range(3000).selectExpr("CASE WHEN id < 1000 THEN 132 WHEN id < 2900 THEN id % 50 WHEN id < 2990 THEN id * 1000000 END AS k", "id")
+    replace_table(rows, url, "skewed")
+    for source in ({"table": "skewed"}, {"query": 'SELECT "k", "id" FROM skewed WHERE "id" >= 0'}):
+        read = read_table(spark, url, split_column="k", partitions=8, **source)
+        assert read.count() == 3000 and read.select("id").distinct().count() == 3000
+        sizes = read.groupBy(F.spark_partition_id()).agg(F.count(F.lit(1)).alias("n"), F.count_distinct("k").alias("values")).collect()
+        assert len(sizes) >= 6 and all(r["n"] <= 2 * 3000 / 8 or r["values"] == 1 for r in sizes)
+    assert read_table(spark, url, query="SELECT * FROM skewed WHERE 1 = 0", split_column="k", partitions=8).count() == 0

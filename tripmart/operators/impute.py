@@ -3,122 +3,66 @@
 The upper median of n values is the element at 0-based position floor(n/2)
 of the ascending sort; for 1, 2, 3, 4 it is 3. NULL and NaN are missing.
 
-Sorting a whole column into one task does not scale, so the median is found
-in two passes over the data:
-
-1. one aggregate gives each column's count n, and a second an approximate
-   bracket [lo, hi] around position floor(n/2) whose rank error bound
-   guarantees that the exact element lies inside;
-2. a third counts the values below ``lo`` and the distinct values inside the
-   bracket; when those are few, a grouped count of them reaches the driver
-   and walking them from the count below ``lo`` gives the exact element,
-   otherwise the bracket becomes the new scope and step 1 repeats on it.
-
-Nothing larger than ``MAX_COLLECTED_VALUES`` distinct values reaches the driver.
+Sorting a whole column into one task does not scale, so the median is searched
+by counting. Each pass over the data cuts the range in which a column's median
+lies into ``BINS`` parts and counts the values in each; only the part
+that holds the median is cut again, from its least to its greatest value, until
+these are equal. All columns share each pass, tasks count before they send
+anything, and the driver sees one row for each part, however many values there are.
 """
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Rank error of the bracketing quantiles is at most n / ACCURACY.
-ACCURACY = 100_000
-# A bracket with at most this many distinct values is finished on the driver.
-MAX_COLLECTED_VALUES = 100_000
+BINS = 1024
+LARGEST = sys.float_info.max
 
 
 def _present(c: str) -> Column:
     return F.when(~F.isnan(F.col(c).cast("double")), F.col(c))
 
 
-def _bracket(n: int, k: int) -> tuple[float, float]:
-    """Quantile fractions around position ``k`` of ``n`` wide enough for the rank error."""
-    slack = n // ACCURACY + 2
-    return max(0.0, (k - 2 * slack) / n), min(1.0, (k + 2 * slack) / n)
-
-
-def _walk(counts: list[tuple[float, int]], k: int) -> float:
-    """The value at position ``k`` of sorted (value, count) pairs."""
-    seen = 0
-    for value, cnt in sorted(counts):
-        seen += cnt
-        if seen > k:
-            return value
-    raise RuntimeError("median fell outside its bracket")
-
-
-def _refine(rows: DataFrame, k: int, n: int, lo: float, hi: float) -> float:
-    """Position ``k`` among the ``n`` values in [lo, hi] of single-column ``rows`` (column ``v``),
-    narrowing the bracket until few distinct values remain inside it."""
-    while True:
-        scope = rows.filter((F.col("v") >= lo) & (F.col("v") <= hi))
-        lo_frac, hi_frac = _bracket(n, k)
-        lo, hi = scope.agg(F.percentile_approx("v", [lo_frac, hi_frac], ACCURACY)).first()[0]
-        inside = (F.col("v") >= lo) & (F.col("v") <= hi)
-        stats = scope.agg(
-            F.count_if(F.col("v") < lo).alias("below"),
-            F.count_distinct(F.when(inside, F.col("v"))).alias("distinct"),
-            F.count_if(inside).alias("inside"),
-        ).first()
-        k -= stats["below"]
-        n = stats["inside"]
-        if stats["distinct"] <= MAX_COLLECTED_VALUES or lo == hi:
-            counts = scope.filter(inside).groupBy("v").count().collect()
-            return _walk([(r["v"], r["count"]) for r in counts], k)
-
-
-def upper_medians(df: DataFrame, cols: Sequence[str]) -> dict[str, object]:
-    """The exact upper median of each column; ``None`` for a column with no values.
-
-    The first round runs for all columns together: one aggregate for the
-    counts, one for the brackets, one for the counts below and the distinct
-    values inside, and one grouped count of those values. A column whose
-    bracket still holds too many distinct values is refined on its own.
+def _scaled(value: Column) -> Column:
+    """A number that grows with the value's order of magnitude, falling below zero for negative values."""
+    return F.when(value == 0, F.lit(0.0)).otherwise(F.signum(value) * (F.log(F.abs(value)) + 746))  # the smallest number's logarithm is -744.4
+
+
+def _bin(value: Column, least: float, greatest: float) -> Column:
+    """Which part of the range from ``least`` to ``greatest`` a value lies in; NULL outside it.
+
+    A range over several orders of magnitude is cut by these, so that few passes reach any value.
     """
-    cols = list(cols)
+    inside = (value >= least) & (value <= greatest)
+    low, high, value = (F.greatest(F.least(x, F.lit(LARGEST)), F.lit(-LARGEST)) for x in (F.lit(least), F.lit(greatest), value))
+    if not 0 < 2 * least > greatest and not 0 > 2 * greatest > least:
+        low, high, value = map(_scaled, (low, high, value))
+    return F.when(inside, F.least(F.floor((value - low) / (high - low) * BINS), F.lit(BINS - 1)).cast("int"))
+
+
+def upper_medians(df: DataFrame, cols: Sequence[str]) -> dict[str, float | None]:
+    """The exact upper median of each column; ``None`` for a column with no values."""
     value = {c: _present(c).cast("double") for c in cols}
-    counts = df.agg(*[F.count(value[c]).alias(f"n_{i}") for i, c in enumerate(cols)]).first()
-    todo = {c: (counts[f"n_{i}"], counts[f"n_{i}"] // 2) for i, c in enumerate(cols) if counts[f"n_{i}"]}
-    out: dict[str, object] = {c: None for c in cols}
-    if not todo:
-        return out
-    names = {c: f"c{i}" for i, c in enumerate(todo)}
-    bounds = df.agg(
-        *[F.percentile_approx(value[c], list(_bracket(n, k)), ACCURACY).alias(names[c]) for c, (n, k) in todo.items()]
-    ).first()
-    limits = {c: (bounds[names[c]][0], bounds[names[c]][1]) for c in todo}
-
-    def inside(c: str):
-        return (value[c] >= limits[c][0]) & (value[c] <= limits[c][1])
-
-    stats = df.agg(
-        *[F.count_if(value[c] < limits[c][0]).alias(f"{names[c]}_below") for c in todo],
-        *[F.count_distinct(F.when(inside(c), value[c])).alias(f"{names[c]}_distinct") for c in todo],
-        *[F.count_if(inside(c)).alias(f"{names[c]}_inside") for c in todo],
-    ).first()
-    few = [c for c in todo if stats[f"{names[c]}_distinct"] <= MAX_COLLECTED_VALUES or limits[c][0] == limits[c][1]]
-    if few:
-        parts = None
-        for c in few:
-            part = df.select(value[c].alias("v")).filter(inside(c)).groupBy("v").count().select(
-                F.lit(c).alias("column"), "v", "count"
-            )
-            parts = part if parts is None else parts.unionByName(part)
-        grouped: dict[str, list[tuple[float, int]]] = {}
-        for r in parts.collect():
-            grouped.setdefault(r["column"], []).append((r["v"], r["count"]))
-        for c in few:
-            out[c] = _walk(grouped.get(c, []), todo[c][1] - stats[f"{names[c]}_below"])
-    for c in todo:
-        if c in few:
-            continue
-        rows = df.select(value[c].alias("v")).filter(F.col("v").isNotNull())
-        k = todo[c][1] - stats[f"{names[c]}_below"]
-        out[c] = _refine(rows, k, stats[f"{names[c]}_inside"], limits[c][0], limits[c][1])
-    return out
+    found = df.agg(*[f(value[c]).alias(f"{name}_{i}") for i, c in enumerate(cols) for name, f in (("n", F.count), ("least", F.min), ("greatest", F.max))]).first()
+    # For each column the position among the values between the two bounds.
+    scope = {c: (found[f"n_{i}"] // 2, found[f"least_{i}"], found[f"greatest_{i}"]) for i, c in enumerate(cols)}
+    while open_columns := [c for c, (_, least, greatest) in scope.items() if least != greatest]:
+        parts = [F.struct(F.lit(c).alias("column"), value[c].alias("value"), _bin(value[c], *scope[c][1:]).alias("bin")) for c in open_columns]
+        inside = df.select(F.inline(F.array(*parts))).filter("bin IS NOT NULL")
+        counts = inside.groupBy("column", "bin").agg(F.count(F.lit(1)).alias("n"), F.min("value").alias("least"), F.max("value").alias("greatest"))
+        for row in sorted(counts.collect()):
+            position = scope[row["column"]][0]
+            if row["column"] in open_columns:
+                if position < row["n"]:
+                    open_columns.remove(row["column"])
+                    scope[row["column"]] = position, row["least"], row["greatest"]
+                else:
+                    scope[row["column"]] = position - row["n"], None, None
+    return {c: least for c, (_, least, _) in scope.items()}
 
 
 def impute_upper_median(df: DataFrame, cols: Sequence[str]) -> DataFrame:
