@@ -37,6 +37,7 @@ LENGTH = 100
 ANCHOR = 16
 SPAN = LENGTH - ANCHOR + 1  # anchors to choose from in a window, and windows in a piece at most
 BITMAP_BITS = 27  # the bitmap only saves work: a bit set by another anchor costs a needless comparison
+PLACE = 1 << 10  # a run of windows as one number: its start times this, plus its length
 CROWDED = 4096  # different pieces of one anchor
 SHARD_BYTES = 2_000_000
 TEXT_BYTES = 2_000_000
@@ -208,9 +209,11 @@ def _repeated_among_windows(pieces: DataFrame) -> DataFrame:
 
 def repeated_windows(docs: DataFrame, folder: str) -> DataFrame:
     """Runs of windows (``at``, ``start``, ``n``) of documents (``at``, ``text``) that also begin earlier."""
-    pieces = _store(_shared_pieces(docs), f"{folder}/pieces")
-    firsts = pieces.filter("NOT again").groupBy("anchor", "piece").agg(F.min("at").alias("first"))
-    judged = _store(pieces.join(firsts, ["anchor", "piece"]).selectExpr("at", "start", "n", "anchor", "again OR at > first AS repeated"), f"{folder}/judged")
+    pieces = _shared_pieces(docs)  # cut twice, which costs less than storing them
+    firsts = pieces.filter("NOT again").groupBy("anchor", "piece").agg(F.min("at").alias("first"), F.count(F.lit(1)).alias("times")).filter("times > 1")
+    # Stored before the join, so that Spark can split the rows of a piece that is everywhere.
+    found = pieces.join(firsts.drop("times").checkpoint(), ["anchor", "piece"], "left")
+    judged = _store(found.selectExpr("at", "start", "n", "anchor", "again OR at > coalesce(first, at) AS repeated"), f"{folder}/judged")
     alone = judged.filter("NOT repeated")
     rivals = alone.groupBy("anchor").agg(F.count(F.lit(1)).alias("rivals")).filter("rivals > 1").checkpoint()
     texts = _store(_texts(docs, alone.join(rivals, "anchor")), f"{folder}/texts").join(broadcast_if_small(rivals.filter(F.col("rivals") > CROWDED).select("anchor").withColumn("crowded", F.lit(True)), BROADCAST_ROWS), "anchor", "left")
@@ -235,7 +238,9 @@ def without_repeated_passages(docs: DataFrame, key: str = "doc_id", text: str =
     on = F.col("__key").eqNullSafe(F.col("__number_key")) & (F.col("__mark") == F.col("__number_mark"))
     numbered = marked.join(broadcast_if_small(numbers, BROADCAST_ROWS), on).select("at", "__key", "text")
     repeated = repeated_windows(numbered.select("at", "text"), run_folder(spark, "repeated-passages"))
-    lists = repeated.groupBy("at").agg(F.collect_list(F.struct("start", "n")).alias("places"))
+    # A place is one number; rows are brought together before they are listed, as one task rarely has several of a document.
+    places = repeated.select("at", (F.col("start") * PLACE + F.col("n")).alias("place")).repartition("at")
+    lists = places.groupBy("at").agg(F.collect_list("place").alias("places"))
     joined = numbered.join(lists, "at", "left").select("__key", "places", "text")
     kind = joined.schema["__key"].dataType.simpleString()
 
@@ -254,7 +259,7 @@ def keep_bytes(whole: bytes, places: pa.ListScalar) -> tuple[bytes, int, int, in
     """The bytes outside all windows that begin in ``places``, with the numbers of all and of removed bytes and of removed runs."""
     if places.values is None or not len(places.values):
         return whole, len(whole), 0, 0
-    start, n = (places.values.field(c).to_numpy() for c in (0, 1))
+    start, n = np.divmod(places.values.to_numpy(), PLACE)
     change = np.bincount(start, minlength=len(whole) + 1) - np.bincount(start + n + LENGTH - 1, minlength=len(whole) + 1)
     gone = np.cumsum(change[:-1]) > 0
     kept = np.frombuffer(whole, np.uint8)[~gone].tobytes()
