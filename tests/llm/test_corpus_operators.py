@@ -233,6 +233,22 @@ def test_main_text_survives_layout_names():
     assert main_text.extract_main_text(f"<main>{body}{rest}</main>") == " ".join(long)
 
 
+def test_main_text_of_common_page_layouts():
+    # Made-up pages: everything in a form, links that are never closed, scripts without spaces, an article named after its comments.
+    long = [" ".join(made_up_words(seed, 50)) for seed in (1, 2, 3)]
+    body = "".join(f"<p>{p}</p>" for p in long)
+    article = f"<article><h1>Tea and cake</h1>{body}</article>"
+    comments = f"<div class='comments'><article><p>{long[0]}</p><p>{long[1]}</p></article></div>"
+    whole = " ".join(["Tea and cake", *long])
+    assert main_text.extract_main_text(f"<body><form action=/page>{article}{comments}</form></body>") == whole
+    assert main_text.extract_main_text(f"<body><a name=top><div>{body}</div></body>") == " ".join(long)
+    assert main_text.extract_main_text(f"<body><a href=#end>To the end<div>{body}</div></body>").endswith(" ".join(long))
+    assert main_text.extract_main_text(f"<body><div class='post comments'>{article}</div></body>") == whole
+    for paragraph in ("我们今天在公园里喝茶吃蛋糕然后走路回家天气很好" * 5, "วันนี้เราดื่มชาและกินเค้กในสวนสาธารณะ" * 8):
+        page = f"<body><nav><a href=/>x</a></nav><div><p>{paragraph}</p><p>{paragraph}。</p></div></body>"
+        assert main_text.extract_main_text(page) == f"{paragraph} {paragraph}。"
+
+
 def test_words_are_encoded_again_only_when_long_unseen():
     from tripmart.llm.words import WordEncoder
 

@@ -4,8 +4,9 @@ A page is read as a flat list of text blocks. Each block is described by its
 word count and link density, those of the blocks around it, whether the page's
 markup puts it in a surrounding part (menu, footer, comments) or in an article,
 and whether a class, id or role around it hints at a surrounding part. Such
-names are given to whole pages too, so they only weigh in. A decision tree trained on the labelled blocks below tells
-main text from the rest.
+names are given to whole pages too, so they only weigh in. A form, or an element named after comments, is a surrounding
+part unless it holds the page's main element, its main heading or nearly all of its text. A decision tree trained on the
+labelled blocks below tells main text from the rest.
 """
 
 from __future__ import annotations
@@ -25,7 +26,7 @@ from tripmart.session import read_table
 
 SURROUNDING, UNMARKED, ARTICLE = -1, 0, 1
 UNREAD = {"head", "title", "script", "style", "noscript", "template", "svg", "iframe", "object", "select", "textarea", "button"}
-SURROUNDING_TAGS = {"nav", "footer", "aside", "form", "dialog", "menu"}
+SURROUNDING_TAGS = {"nav", "footer", "aside", "dialog", "menu"}
 INLINE = set("a abbr b bdi bdo big cite code del dfn em font i ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 COMMENT_NAMES = set("comment comments comment-body comment-content comment-form comment-list comment-section comments-area comments-list comments-section disqus disqus-thread respond".split())
@@ -73,23 +74,57 @@ LABELLED_BLOCKS = [
 ]
 
 
+# Letters of scripts that don't put spaces between words, with about how many make a word.
+UNSPACED = [(re.compile("[\u3040-\u30ff\u3400-\u9fff\uf900-\ufaff]"), 2), (re.compile("[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff]"), 5)]
+WHOLE_PAGE = 0.9  # share of a page's words
+
+
+def count_words(text: str) -> int:
+    """Words between white space, or as many as letters of unspaced scripts would make."""
+    words = len(text.split())
+    return words if text.isascii() else max(words, sum(len(letters.findall(text)) // size for letters, size in UNSPACED))
+
+
 class _Blocks(HTMLParser):
-    """Collects (text, words, linked words, part of the page, hint) for each text block."""
+    """Collects (text, words, linked words, part of the page, hint) for each text block.
+
+    ``wrappers`` are the numbers of forms and comment elements, counted in page
+    order, that hold the main text and therefore mark nothing.
+    """
 
-    def __init__(self) -> None:
+    def __init__(self, wrappers: frozenset[int] = frozenset()) -> None:
         super().__init__(convert_charrefs=True)
         self.blocks: list[tuple[str, int, int, int, bool]] = []
         self.open: list[tuple[str, int | None, bool]] = [("", UNMARKED, False)]  # None: not read at all
         self.text: list[str] = []
         self.linked = 0
-        self.in_link = False
+        self.link: tuple[int, int] | None = None  # open elements and blocks before the link
+        self.ignored = wrappers
+        self.words = 0
+        self.seen: list[list[int]] = []  # of each wrapper: open elements and words before it, words up to its end, 1 if it holds a main part
+        self.inside: list[int] = []
 
     def end_block(self) -> None:
-        words = "".join(self.text).split()
-        if words:
-            self.blocks.append((" ".join(words), len(words), min(self.linked, len(words)), *self.open[-1][1:]))
+        text = " ".join("".join(self.text).split())
+        if text:
+            words = count_words(text)
+            self.words += words
+            self.blocks.append((text, words, min(self.linked, words), *self.open[-1][1:]))
         self.text, self.linked = [], 0
 
+    def close_elements(self, at: int) -> None:
+        """End all elements from place ``at`` on, and with them links that were never closed."""
+        del self.open[at:]
+        if self.link and self.link[0] > at:
+            first = self.link[1] + 1
+            self.blocks[first:] = [(text, words, 0, *rest) for text, words, _, *rest in self.blocks[first:]]
+            self.link = None
+        while self.inside and self.seen[self.inside[-1]][0] >= at:
+            self.seen[self.inside.pop()][2] = self.words
+
+    def whole_page_wrappers(self) -> frozenset[int]:
+        return frozenset(i for i, (_, before, upto, main) in enumerate(self.seen) if main or upto - before > WHOLE_PAGE * self.words)
+
     def part(self, tag: str, attrs: Sequence[tuple[str, str | None]]) -> tuple[int | None, bool]:
         """The part of the page that an element is in, and whether names around it hint at a surrounding part."""
         _, around, hinted = self.open[-1]
@@ -98,7 +133,15 @@ class _Blocks(HTMLParser):
         named = {name.replace("_", "-") for key, value in attrs if key in ("class", "id", "role") and value for name in value.lower().split()}
         if tag in ("html", "body"):
             named = set()
-        if around == SURROUNDING or tag in SURROUNDING_TAGS or tag == "header" and around != ARTICLE or not COMMENT_NAMES.isdisjoint(named):
+        wrapper = tag == "form" or not COMMENT_NAMES.isdisjoint(named)
+        if wrapper:
+            self.inside.append(len(self.seen))
+            self.seen.append([len(self.open), self.words, self.words, 0])
+            wrapper = self.inside[-1] not in self.ignored
+        if tag in ("main", "h1"):
+            for i in self.inside:
+                self.seen[i][3] = 1
+        if around == SURROUNDING or tag in SURROUNDING_TAGS or tag == "header" and around != ARTICLE or wrapper:
             return SURROUNDING, False
         own = not HINTS.isdisjoint(named)
         if tag in ("article", "main"):
@@ -109,11 +152,12 @@ class _Blocks(HTMLParser):
         if tag == "br":
             self.text.append(" ")
         elif tag == "a":
-            self.in_link = True
+            if any(key == "href" for key, _ in attrs):
+                self.link = len(self.open), len(self.blocks)
         elif tag not in INLINE and tag not in VOID:
             self.end_block()
             if self.open[-1][0] == "p" or self.open[-1][0] == tag == "li":
-                self.open.pop()
+                self.close_elements(len(self.open) - 1)
             self.open.append((tag, *self.part(tag, attrs)))
 
     def handle_startendtag(self, tag: str, attrs: Sequence[tuple[str, str | None]]) -> None:
@@ -121,18 +165,33 @@ class _Blocks(HTMLParser):
 
     def handle_endtag(self, tag: str) -> None:
         if tag == "a":
-            self.in_link = False
+            self.link = None
         elif tag not in INLINE and tag not in VOID:
             self.end_block()
             at = next((i for i in range(len(self.open) - 1, 0, -1) if self.open[i][0] == tag), None)
             if at:
-                del self.open[at:]
+                self.close_elements(at)
 
     def handle_data(self, data: str) -> None:
         if self.open[-1][1] is not None:
             self.text.append(data)
-            if self.in_link:
-                self.linked += len(data.split())
+            if self.link:
+                self.linked += count_words(data)
+
+
+def read_blocks(html: str) -> list[tuple[str, int, int, int, bool]]:
+    """The page's text blocks; it is read again if a form or a comments name turns out to hold the main text."""
+    wrappers: frozenset[int] = frozenset()
+    while True:
+        parser = _Blocks(wrappers)
+        parser.feed(html)
+        parser.close()
+        parser.end_block()
+        parser.close_elements(1)
+        found = parser.whole_page_wrappers() | wrappers
+        if found == wrappers:
+            return parser.blocks
+        wrappers = found
 
 
 def grow_tree(x: np.ndarray, y: np.ndarray, depth: int = 6) -> tuple | int:
@@ -161,13 +220,10 @@ def block_tree() -> tuple | int:
 
 def extract_main_text(html: str | None) -> str:
     """Main-text blocks of a page in page order, joined by one space; empty if there are none."""
-    parser = _Blocks()
-    parser.feed(html or "")
-    parser.close()
-    parser.end_block()
-    shape = [(0, 0.0), *((words, linked / words) for _, words, linked, _, _ in parser.blocks), (0, 0.0)]
+    blocks = read_blocks(html or "")
+    shape = [(0, 0.0), *((words, linked / words) for _, words, linked, _, _ in blocks), (0, 0.0)]
     kept = []
-    for i, (text, _, _, part, hinted) in enumerate(parser.blocks):
+    for i, (text, _, _, part, hinted) in enumerate(blocks):
         features = (*shape[i], *shape[i + 1], *shape[i + 2], part, hinted)
         node = block_tree()
         while isinstance(node, tuple):
