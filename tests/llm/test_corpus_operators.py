@@ -161,6 +161,22 @@ def test_near_duplicates_share_a_class(ready):
     assert jaccard_join.near_duplicate_classes(table(ready, texts).limit(0)).count() == 0
 
 
+def test_removed_lines_are_those_near_an_earlier_one(ready):
+    draw = random.Random(5)
+    words = [f"w{i}" for i in range(60)]
+    lines = [draw.choices(words, k=n) for n in (12, 19, 20, 21, 34, 60, 130)]
+    for _ in range(90):
+        line = list(draw.choice(lines))
+        for _ in range(draw.randint(0, len(line) // 7)):
+            at = draw.randrange(len(line))
+            line[at : at + draw.randint(0, 1)] = draw.choices(words, k=draw.randint(0, 1))
+        lines.append(line)
+    gone = [any(a == b or line_dedup.within_edits(a, b) for a in lines[:i]) for i, b in enumerate(lines)]
+    rows = line_dedup.without_repeated_lines(table(ready, [" ".join(line) for line in lines])).collect()
+    assert [r.lines_removed for r in sorted(rows, key=lambda r: r.doc_id)] == [int(g) for g in gone]
+    assert 20 < sum(gone) < 90
+
+
 def test_longer_lines_may_differ_in_more_words(ready):
     words = [f"{w}{i}" for i, w in enumerate(made_up_words(6, 200))]
 
