@@ -61,6 +61,42 @@ def test_page_positions_are_found_without_fetching(tmp_path):
     assert reader.partitions(latest, reader.latestOffset()) == []
 
 
+def test_a_store_that_only_fetches_is_read_and_resumed(spark, tmp_path):
+    class Answers(paged_api.PageStore):
+        """Made-up API: any page number gets an answer, an empty list beyond the end; feed 3 has no records."""
+
+        def __init__(self, last: dict[int, int]):
+            self.last = last
+
+        def feeds(self):
+            return list(self.last)
+
+        def fetch(self, feed, page):
+            return json.dumps([{"vendor_name": f"v{page}"}]) if page <= self.last[feed] else "[]"
+
+    session.prepare(spark)
+    assert sorted((r.feed_id, r.page_no) for r in paged_api.read_api_pages(spark, Answers({1: 2, 3: 0})).collect()) == [(1, 1), (1, 2)]
+    for last in ({1: 5, 2: 130, 3: 0}, {1: 9, 2: 130, 3: 1}):
+        paged_api.stream_api_pages(spark, Answers(last), f"{tmp_path}/out", f"{tmp_path}/checkpoint")
+        rows = landing.read_stream_output(spark, f"{tmp_path}/out/records").collect()
+        assert sorted((r.feed_id, r.page_no) for r in rows) == [(feed, page) for feed, pages in last.items() for page in range(1, pages + 1)]
+
+
+@pytest.mark.parametrize("known", [0, 1, 4])
+def test_the_last_page_takes_few_fetches(known):
+    class Counted(paged_api.PageStore):
+        fetched = 0
+
+        def fetch(self, feed, page):
+            self.fetched += 1
+            return "[1]" if page <= feed else None
+
+    for last in (*range(known, 40), 1_000_000):
+        store = Counted()
+        assert store.last_page(last, known) == last
+        assert store.fetched <= 42
+
+
 def test_lines_of_one_file_are_numbered_across_tasks(spark, tmp_path):
     session.prepare(spark)
     incoming = tmp_path / "incoming"

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from tripmart import session
 from tripmart.functions.periods import file_month, file_year
+from tripmart.sinks.clustered import write_clustered
 from tripmart.sinks.parquet import write_partitioned
 from tripmart.sinks.warehouse import create_database, register_external_table, repoint_table
 from tripmart.sources.lake import list_data_files
@@ -178,6 +179,22 @@ def run_green_trips_by_date_clustered(spark: SparkSession, tables_dir: str) -> D
     )
 
 
+def run_yellow_trip_files_by_zones(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store yellow trips clustered by pickup and drop-off zone together; the zones that each file spans.
+
+    A query for one zone, at either end of the trip, opens only the files whose span holds it.
+    """
+    path = f"{session.run_folder(session.prepare(spark), 'yellow-by-zones')}/yellow_trips"
+    write_clustered(session.read_table(spark, tables_dir, "yellow_trips"), path, ["PULocationID", "DOLocationID"])
+    return spark.read.parquet(path).groupBy(F.col("_metadata.file_path").alias("path")).agg(
+        F.count(F.lit(1)).alias("trips"),
+        F.min("PULocationID").alias("first_pickup_zone"),
+        F.max("PULocationID").alias("last_pickup_zone"),
+        F.min("DOLocationID").alias("first_dropoff_zone"),
+        F.max("DOLocationID").alias("last_dropoff_zone"),
+    )
+
+
 def run_distinct_pickup_zones_in_range(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct June pickup locations on the plain and on the date-partitioned green table."""
     job = DatePartitionedGreen(spark, tables_dir)

@@ -1,23 +1,26 @@
 """A paged trip API as a streaming source, with the page number as its position.
 
 The source reads each feed from page 1 upward. Its offset is the last page
-known of each feed, up to the first missing page number, which is found
-without fetching a page. Executors fetch the pages between two offsets in
-short ranges and yield them raw. The first empty page ends its feed: Spark
-finds it among the fetched pages, the stream remembers it, and no record
-behind it is loaded.
-
-Pages come from a page store. ``FolderPages`` reads stored responses laid out
-as ``<root>/feed_id=<f>/page_no=<p>/*`` (one text file holding the body);
-another store, such as an HTTP client, only needs ``feeds``, ``last_page`` and
-``fetch``.
+known of each feed. Executors look for it, feed by feed, and
+then fetch the pages between two offsets in short ranges and yield them raw.
+The first empty page ends its feed: Spark finds it among the fetched pages, the
+stream remembers it, and no record behind it is loaded.
+
+Pages come from a ``PageStore``. An HTTP client only needs ``feeds`` and
+``fetch``. ``FolderPages`` reads stored responses laid out as
+``<root>/feed_id=<f>/page_no=<p>/*`` (one text file holding the body) and finds
+the last page, the one before the first missing number, without opening any.
 """
 
 from __future__ import annotations
 
+import json
 import os
+import re
 import sys
+from collections.abc import Iterator
 
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,9 +34,41 @@ from tripmart.streaming.landing import batch_folder
 PAGE_SCHEMA = "feed_id bigint, page_no int, body string"
 PAGES_PER_TASK = 100
 BROADCAST_FEEDS = 1_000_000
+POSITION_TASKS = 1_000
 
 
-class FolderPages:
+class PageStore:
+    """The feeds of an API and their pages, numbered from 1."""
+
+    def feeds(self) -> list[int]:
+        raise NotImplementedError
+
+    def fetch(self, feed: int, page: int) -> str | None:
+        """The page body, or None when the page does not exist."""
+        raise NotImplementedError
+
+    def last_page(self, feed: int, known: int) -> int:
+        """The last page with records, counted on from page ``known``.
+
+        Pages ever further on are fetched until one is empty or missing, then the
+        gap before it is halved, so a feed of a million pages takes forty fetches.
+        """
+
+        def holds_records(page: int) -> bool:
+            body = self.fetch(feed, page)
+            return body is not None and not re.match(EMPTY_PAGE, body)
+
+        step = 1
+        while holds_records(known + step):
+            known, step = known + step, 2 * step
+        end = known + step
+        while end - known > 1:
+            middle = (known + end) // 2
+            known, end = (middle, end) if holds_records(middle) else (known, middle)
+        return known
+
+
+class FolderPages(PageStore):
     """Stored page responses in a folder: one sub-folder per feed and page."""
 
     def __init__(self, root: str):
@@ -69,15 +104,18 @@ class PageRange(InputPartition):
 
 
 class PagedApiStreamReader(DataSourceStreamReader):
-    def __init__(self, store: FolderPages):
+    def __init__(self, store: PageStore, found: dict[str, int] | None = None):
         self.store = store
+        self.found = found
         self.latest: dict[str, int] = {}
 
     def initialOffset(self) -> dict:
         return {}
 
     def latestOffset(self) -> dict:
-        """The last page of each feed by its number."""
+        """The last page of each feed by its number: as ``found`` before the start, or else as the store says now."""
+        if self.found is not None:
+            return self.found
         self.latest |= {str(feed): self.store.last_page(feed, self.latest.get(str(feed), 0)) for feed in self.store.feeds()}
         return dict(self.latest)
 
@@ -100,11 +138,10 @@ class PagedApiStreamReader(DataSourceStreamReader):
 
 
 class PagedApiBatchReader(DataSourceReader):
-    """Reads every feed from page 1 to its first missing page in one batch."""
+    """Reads every feed from page 1 to its last page in one batch."""
 
-    def __init__(self, store: FolderPages):
-        self.store = store
-        self.stream = PagedApiStreamReader(store)
+    def __init__(self, store: PageStore, found: dict[str, int] | None = None):
+        self.stream = PagedApiStreamReader(store, found)
 
     def partitions(self) -> list[PageRange]:
         return self.stream.partitions(self.stream.initialOffset(), self.stream.latestOffset())
@@ -114,7 +151,13 @@ class PagedApiBatchReader(DataSourceReader):
 
 
 class PagedApiDataSource(DataSource):
-    """``spark.read`` or ``spark.readStream`` ``.format("paged_trip_api").option("path", root)``."""
+    """``spark.read`` or ``spark.readStream`` ``.format("paged_trip_api")``, for the store it was registered with.
+
+    The option ``last_pages`` holds positions found before, as a JSON object; a
+    stream with it ends there. Without it the store is asked on the driver.
+    """
+
+    store: PageStore
 
     @classmethod
     def name(cls) -> str:
@@ -123,17 +166,38 @@ class PagedApiDataSource(DataSource):
     def schema(self) -> str:
         return PAGE_SCHEMA
 
+    def found(self) -> dict[str, int] | None:
+        return json.loads(self.options["last_pages"]) if "last_pages" in self.options else None
+
     def reader(self, schema) -> PagedApiBatchReader:
-        return PagedApiBatchReader(FolderPages(self.options["path"]))
+        return PagedApiBatchReader(self.store, self.found())
 
     def streamReader(self, schema) -> PagedApiStreamReader:
-        return PagedApiStreamReader(FolderPages(self.options["path"]))
+        return PagedApiStreamReader(self.store, self.found())
 
 
-def register(spark: SparkSession) -> None:
-    """Register the source; its module travels to the Python workers by value."""
+def register(spark: SparkSession, store: PageStore) -> None:
+    """Register the source for a store; this module travels to the Python workers by value."""
     cloudpickle.register_pickle_by_value(sys.modules[__name__])
-    spark.dataSource.register(PagedApiDataSource)
+    spark.dataSource.register(type("StoredPages", (PagedApiDataSource,), {"store": store}))
+
+
+def find_last_pages(spark: SparkSession, store: PageStore) -> str:
+    """The last page of every feed as a JSON object. Executors ask the store; the driver gets two numbers for each feed."""
+    feeds = store.feeds()
+
+    def look(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            last = [store.last_page(feed, 0) for feed in batch.column(0).to_pylist()]
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(last, pa.int64())], ["feed_id", "last"])
+
+    listed = spark.createDataFrame([(feed,) for feed in feeds], "feed_id bigint")
+    spread = listed.repartition(max(1, min(len(feeds), POSITION_TASKS)))
+    return json.dumps({str(r.feed_id): r.last for r in spread.mapInArrow(look, "feed_id bigint, last bigint").collect()})
+
+
+def as_store(pages: str | PageStore) -> PageStore:
+    return FolderPages(pages) if isinstance(pages, str) else pages
 
 
 def checked_records(pages: DataFrame) -> DataFrame:
@@ -148,33 +212,35 @@ def checked_records(pages: DataFrame) -> DataFrame:
     return page_records(guarded)
 
 
-def read_api_pages(spark: SparkSession, pages_root: str) -> DataFrame:
-    """All records of the paged API read in one batch; a feed ends at its first empty page."""
-    register(spark)
-    # Kept in the shared checkpoint folder, so that every page is fetched once.
-    pages = spark.read.format(PagedApiDataSource.name()).option("path", pages_root).load().checkpoint()
-    return checked_records(feed_pages(pages))
+def read_api_pages(spark: SparkSession, pages: str | PageStore) -> DataFrame:
+    """All records of a page store, or of a folder of stored pages, read in one batch; a feed ends at its first empty page."""
+    store = as_store(pages)
+    register(spark, store)
+    # Kept in the shared checkpoint folder, so that every range of pages is fetched once.
+    fetched = spark.read.format(PagedApiDataSource.name()).option("last_pages", find_last_pages(spark, store)).load().checkpoint()
+    return checked_records(feed_pages(fetched))
 
 
-def stream_api_pages(spark: SparkSession, pages_root: str, target: str, checkpoint: str) -> None:
-    """Load the paged API as a stream into ``<target>/records``, one folder per micro-batch.
+def stream_api_pages(spark: SparkSession, pages: str | PageStore, target: str, checkpoint: str) -> None:
+    """Load what a page store, or a folder of stored pages, holds beyond the last run into ``<target>/records``, one folder per micro-batch.
 
     ``<target>/ends`` holds the empty pages met so far, in folders of the same
     kind, so a replayed micro-batch rewrites its own output only.
     """
-    register(spark)
+    store = as_store(pages)
+    register(spark, store)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        pages = batch.checkpoint()
+        fetched = batch.checkpoint()
         folder = batch_folder(spark, checkpoint, batch_id)
-        empty = pages.filter(F.col("body").rlike(EMPTY_PAGE)).groupBy("feed_id").agg(F.min("page_no").alias("end"))
+        empty = fetched.filter(F.col("body").rlike(EMPTY_PAGE)).groupBy("feed_id").agg(F.min("page_no").alias("end"))
         empty.write.mode("overwrite").parquet(f"{target}/ends/{folder}")
         ends = batch.sparkSession.read.schema("feed_id bigint, end int").parquet(f"{target}/ends").groupBy("feed_id").agg(F.min("end").alias("end"))
-        kept = pages.join(broadcast_if_small(ends, BROADCAST_FEEDS), "feed_id", "left").filter("end IS NULL OR page_no < end").drop("end")
+        kept = fetched.join(broadcast_if_small(ends, BROADCAST_FEEDS), "feed_id", "left").filter("end IS NULL OR page_no < end").drop("end")
         checked_records(kept).write.mode("overwrite").parquet(f"{target}/records/{folder}")
 
-    pages = spark.readStream.format(PagedApiDataSource.name()).option("path", pages_root).load()
-    q = pages.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+    arriving = spark.readStream.format(PagedApiDataSource.name()).option("last_pages", find_last_pages(spark, store)).load()
+    q = arriving.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     q.awaitTermination()
     if q.exception() is not None:
         raise q.exception()
