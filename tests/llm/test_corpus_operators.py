@@ -279,3 +279,14 @@ def test_words_are_encoded_again_only_when_long_unseen():
     for text in texts:
         assert encoder.ids(text) == np.array(list(text.encode()), "<u4").tobytes()
     assert asked.count(" often") == asked.count("a") == 1
+
+
+def test_words_and_lines_are_found_in_texts_of_any_kind():
+    # Made-up texts: missing, empty, blank, with unusual white space and with characters beyond 16 bits.
+    texts = [None, "", " \n\t\n", "one　two\x1cone \r\n\n two", "\U0001F600 x\nx \U0001F600", "one", "word " * 30_000]
+    rows, numbers, sizes, hashes = line_dedup.line_words(texts)
+    lines = [(row, number, line.split()) for row, text in enumerate(texts) for number, line in enumerate((text or "").split("\n")) if line.split()]
+    assert list(zip(rows, numbers, sizes)) == [(row, number, len(words)) for row, number, words in lines]
+    words = [word for _, _, line in lines for word in line]
+    assert len(hashes) == len(words)
+    assert len(set(zip(words, hashes.tolist()))) == len(set(words)) == len(set(hashes.tolist()))
