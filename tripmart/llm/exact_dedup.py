@@ -26,6 +26,7 @@ from tripmart.session import read_table
 
 # Fingerprints have this many bits more than numbering the rows takes, so about 1 row in 256 is suspected wrongly.
 SPARE_BITS = 8
+OWNER_ROWS = 4_000_000  # fingerprints that one owner compares in memory
 BROADCAST_ROWS = 1_000_000
 
 
@@ -80,6 +81,12 @@ def _fingerprints(digests: pd.Series, bits: int) -> np.ndarray:
     return (lead >> np.uint64(64 - bits)).astype(np.int64)
 
 
+def _owners(values: np.ndarray, bits: int, owners: int) -> np.ndarray:
+    """The owner of each fingerprint: equal ranges of their leading bits, of which 32 are enough to tell owners apart."""
+    lead = min(bits, 32)
+    return ((values >> (bits - lead)) * owners) >> lead
+
+
 def suspects(digests: DataFrame, key: str, rows: int, owners: int) -> DataFrame:
     """Keys of the rows whose fingerprint occurs more than once."""
     bits = min(48, max(1, rows).bit_length() + SPARE_BITS)
@@ -87,11 +94,12 @@ def suspects(digests: DataFrame, key: str, rows: int, owners: int) -> DataFrame:
 
     def send(block: pd.DataFrame) -> pd.DataFrame:
         values = np.unique(_fingerprints(block["digest"], bits))
-        cuts = np.flatnonzero(np.diff((values * owners) >> bits)) + 1
-        parts = [p for p in np.split(values, cuts) if len(p)]
+        owner = _owners(values, bits, owners)
+        cuts = np.append(0, np.flatnonzero(np.diff(owner)) + 1)
+        parts = np.split(values, cuts[1:])
         return pd.DataFrame(
             {
-                "owner": [int(p[0] * owners) >> bits for p in parts],
+                "owner": owner[cuts],
                 "block": block["block"].iloc[0],
                 "n": [len(p) for p in parts],
                 "code": [golomb_encode(p, bits) for p in parts],
@@ -126,8 +134,9 @@ def exact_copies(docs: DataFrame, key: str = "doc_id", text: str = "text") -> Da
     """
     # Kept in the shared checkpoint folder, so a block holds the same rows each time it is read.
     digests = _digests(docs, key, text).checkpoint()
-    owners = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    suspected = suspects(digests, key, digests.count(), owners).distinct().withColumnRenamed(key, "__key").checkpoint()
+    rows = digests.count()
+    owners = max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-rows // OWNER_ROWS))
+    suspected = suspects(digests, key, rows, owners).distinct().withColumnRenamed(key, "__key").checkpoint()
     compared = docs.select(key, text).join(broadcast_if_small(suspected, BROADCAST_ROWS), F.col(key).eqNullSafe(F.col("__key")), "left_semi")
     upper, lower = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
     groups = (
