@@ -128,7 +128,9 @@ def test_byte_pairs_match_the_library(ready):
         assert np.frombuffer(r.ids, "<u4").tolist() == known.encode_ordinary(text) and bytes(r.decoded) == text.encode()
 
 
-def test_exact_copies_against_brute_force(ready):
+@pytest.mark.parametrize("owner_rows", [exact_dedup.OWNER_ROWS, 1])
+def test_exact_copies_against_brute_force(ready, monkeypatch, owner_rows):
+    monkeypatch.setattr(exact_dedup, "OWNER_ROWS", owner_rows)
     texts = ["Same Text", "same text", "SAME TEXT", "Äpfel", "äpfel", None, "", "x" * 200_000, "x" * 200_000, "alone"]
     groups: dict[bytes, list[int]] = {}
     for i, t in enumerate(texts):
@@ -214,7 +216,9 @@ def test_quality_on_held_out_documents(ready, sf001):
     assert [r[0] for r in table(ready, ["a", None]).select(quality.quality_score("text", model)).collect()] == [0.5, 0.5]
 
 
-def test_search_against_brute_force(ready):
+@pytest.mark.parametrize("lane_rows", [nearest.LANE_ROWS, 3])
+def test_search_against_brute_force(ready, monkeypatch, lane_rows):
+    monkeypatch.setattr(nearest, "LANE_ROWS", lane_rows)
     rng = np.random.default_rng(2)
     vectors = [v.tolist() for v in np.round(rng.normal(size=(60, 6)), 2)] + [[1.0] * 6] * 5 + [None, [float("nan")] * 6, [None] * 6]
     found = nearest.top_inner_products(ready.createDataFrame(list(enumerate(vectors)), "vec_id bigint, embedding array<float>"), "vec_id % 10 = 0", 3).collect()

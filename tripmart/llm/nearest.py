@@ -14,6 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import xxhash
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -23,7 +24,8 @@ SAMPLE = 256  # vectors that the sure scores are taken from
 PIVOTS = 12  # the first of them
 GROUP_ROWS = 2_000  # queries that are scored together
 BLOCK_ROWS = 5_000  # vectors that travel together
-LANES = 8  # tasks that may share a group's vectors
+LANES = 8  # tasks that may share a group's vectors, at least
+LANE_ROWS = 500_000  # vectors for each of them
 
 PACKED = "ids binary, vectors binary"
 
@@ -58,7 +60,8 @@ def top_inner_products(vectors: DataFrame, is_query: str, k: int, key: str = "ve
     """
     data = quantised(vectors, key, vector, scale)
     asked = quantised(vectors.filter(is_query), key, vector, scale).groupBy("id").agg(F.min("v").alias("v"))
-    width = data.agg(F.max(F.size("v"))).first()[0] or 1
+    width, rows = data.agg(F.max(F.size("v")), F.count(F.lit(1))).first()
+    width, lanes = width or 1, max(LANES, -(-rows // LANE_ROWS))
     sample = data.orderBy(F.xxhash64("id"), "id", "v").limit(SAMPLE).toPandas()
     known, known_ids = _matrix(sample["v"], width), sample["id"].to_numpy()
     pivots = known[:PIVOTS]
@@ -84,7 +87,7 @@ def top_inner_products(vectors: DataFrame, is_query: str, k: int, key: str = "ve
                 reach = x @ centres.T + np.linalg.norm(x, axis=1)[:, None] * radius
                 needed = reach * (1 + 1e-9) + 1 >= sure  # rounding never drops a vector
                 yield pd.DataFrame(
-                    [{"pivot": int(p), "lane": int(ids[0]) % LANES, **_pack(ids[n], x[n])} for p, n in zip(groups["pivot"], needed.T) if n.any()],
+                    [{"pivot": int(p), "lane": xxhash.xxh3_64_intdigest(ids[:1].tobytes()) % lanes, **_pack(ids[n], x[n])} for p, n in zip(groups["pivot"], needed.T) if n.any()],
                     columns=["pivot", "lane", "ids", "vectors"],
                 )
 
@@ -110,7 +113,7 @@ def top_inner_products(vectors: DataFrame, is_query: str, k: int, key: str = "ve
 
     chunk = F.expr("CASE pivot " + " ".join(f"WHEN {p} THEN pmod(xxhash64(id), {n})" for p, n in parts.items()) + " END") if parts else F.lit(0)
     packed = grouped.withColumn("chunk", chunk).groupBy("pivot", "chunk").applyInPandas(gather, f"pivot int, {PACKED}")
-    queries = packed.select("pivot", F.explode(F.sequence(F.lit(0), F.lit(LANES - 1))).alias("lane"), F.col("ids").alias("query_ids"), F.col("vectors").alias("queries"))
+    queries = packed.select("pivot", F.explode(F.sequence(F.lit(0), F.lit(lanes - 1))).alias("lane"), F.col("ids").alias("query_ids"), F.col("vectors").alias("queries"))
     sent = data.mapInPandas(send, f"pivot int, lane int, {PACKED}")
     found = sent.join(queries, ["pivot", "lane"]).mapInPandas(solve, "query_id long, vec_id long, score long")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
