@@ -294,3 +294,12 @@ def test_words_and_lines_are_found_in_texts_of_any_kind():
     words = [word for _, _, line in lines for word in line]
     assert len(hashes) == len(words)
     assert len(set(zip(words, hashes.tolist()))) == len(set(words)) == len(set(hashes.tolist()))
+
+
+def test_the_surrogate_key_is_set_or_random(spark):
+    assert private_data.surrogate_key(spark) != private_data.surrogate_key(spark)
+    spark.conf.set(private_data.KEY_SETTING, "made up for this test")
+    try:
+        assert private_data.surrogate_key(spark) == "made up for this test"
+    finally:
+        spark.conf.unset(private_data.KEY_SETTING)

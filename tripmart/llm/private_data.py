@@ -18,6 +18,7 @@ from __future__ import annotations
 
 import hashlib
 import json
+import secrets
 from collections.abc import Callable
 from functools import reduce
 
@@ -73,6 +74,7 @@ PERSON = (
     rf"(?<!\p{{L}})(?=\p{{Lu}})(?:(?:{'|'.join(TITLES)})\.?|(?iu:{_any_of([name for names in GIVEN_NAMES.values() for name in names])})(?:-\p{{L}}{{2,30}})?)"
     rf"(?:(?: {BETWEEN}){{0,3}} {NAME}){{1,5}}"
 )
+KEY_SETTING = "spark.tripmart.surrogate.key"
 SECRET_LABEL = r"(?:password|passwd|secret|token|api[_-]?key)\s{0,3}[=:]\s{0,3}[\"']?"
 # What counts as personal data, in the order of preference at one place of the text.
 PATTERNS = {
@@ -259,7 +261,16 @@ def replace_private_data(docs: DataFrame, key: str, id_column: str = "doc_id", t
     return known.select(*[changed.alias(c) if c == text else F.col(c) for c in docs.columns])
 
 
+def surrogate_key(spark: SparkSession) -> str:
+    """The secret key from the session's settings; where it has none, a random one for this run alone.
+
+    Runs that must give a value the same surrogate need the setting. A key that
+    others know lets them try out which values stand behind the surrogates.
+    """
+    return spark.conf.get(KEY_SETTING, None) or secrets.token_hex(16)
+
+
 def run_private_data_surrogates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document with its personal data replaced."""
     prepare(spark)
-    return replace_private_data(read_table(spark, tables_dir, "documents"), "corpus")
+    return replace_private_data(read_table(spark, tables_dir, "documents"), surrogate_key(spark))
