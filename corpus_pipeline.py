@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tripmart.llm.jaccard_join import near_duplicate_classes
 from tripmart.llm.line_dedup import without_repeated_lines
 from tripmart.llm.packing import pack_documents
-from tripmart.llm.private_data import replace_private_data
+from tripmart.llm.private_data import replace_private_data, surrogate_key
 from tripmart.llm.quality import quality_score, train_quality
 from tripmart.llm.texts import prepare_texts
 from tripmart.operators.relational import broadcast_if_small
@@ -64,7 +64,7 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: st
 def replace_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents with surrogates in place of personal data."""
     prepare_texts(spark)
-    return _recounted(replace_private_data(docs, "corpus"))
+    return _recounted(replace_private_data(docs, surrogate_key(spark)))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
