@@ -124,6 +124,19 @@ def test_streams_into_one_target_keep_apart(spark, tmp_path):
     assert landing.read_stream_output(spark, f"{tmp_path}/out/quarantine").count() == 8
 
 
+def test_small_files_share_a_micro_batch(spark, tmp_path, monkeypatch):
+    session.prepare(spark)
+    (tmp_path / "in").mkdir()
+    for i in range(6):
+        (tmp_path / "in" / f"{i}.jsonl").write_text("not JSON\n" * (i + 1))
+    for limit, batches in ((1000, 1), (1, 6)):
+        monkeypatch.setattr(landing, "BATCH_BYTES", limit)
+        landing.stream_ride_lines(spark, str(tmp_path / "in"), f"{tmp_path}/out-{limit}", f"{tmp_path}/checkpoint-{limit}")
+        rows = spark.read.parquet(f"{tmp_path}/out-{limit}/quarantine")
+        assert rows.select("batch").distinct().count() == batches
+        assert {(r.file_name, r.line_no) for r in rows.collect()} == {(f"{i}.jsonl", n + 1) for i in range(6) for n in range(i + 1)}
+
+
 def test_ride_merges_survive_a_reset_checkpoint(spark, tmp_path):
     session.prepare(spark)
 

@@ -26,6 +26,7 @@ from tripmart.plans.documents import RideLoader
 from tripmart.plans.ingest import ride_lines
 
 BROADCAST_PARTS = 100_000
+BATCH_BYTES = 256 << 20  # of ride lines in a micro-batch
 
 
 def _run(query_writer) -> None:
@@ -78,13 +79,18 @@ def number_lines(lines: DataFrame) -> DataFrame:
     return numbered.select("file_name", (F.col("__at") + F.col("__shift")).alias("line_no"), "line")
 
 
-def stream_ride_lines(spark: SparkSession, incoming: str, target: str, checkpoint: str, files_per_batch: int = 1) -> None:
+def stream_ride_lines(spark: SparkSession, incoming: str, target: str, checkpoint: str, files_per_batch: int | None = None) -> None:
     """Load JSON Lines ride files as they arrive into ``<target>/records`` and
-    ``<target>/quarantine``, one folder per micro-batch."""
+    ``<target>/quarantine``, one folder per micro-batch.
+
+    A micro-batch takes files up to ``BATCH_BYTES``, or one larger file, so many
+    small files don't cost a batch each; ``files_per_batch`` bounds their number instead.
+    """
+    bound = ("maxBytesPerTrigger", BATCH_BYTES) if files_per_batch is None else ("maxFilesPerTrigger", files_per_batch)
     lines = (
         spark.readStream.format("text")
         .option("lineSep", "\n")
-        .option("maxFilesPerTrigger", files_per_batch)
+        .option(*bound)
         .load(incoming)
         .select(F.col("_metadata.file_name").alias("file_name"), F.col("_metadata.file_block_start").alias("block"), F.col("value").alias("line"))
     )
