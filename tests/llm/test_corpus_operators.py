@@ -179,6 +179,13 @@ def test_removed_lines_are_those_near_an_earlier_one(ready):
     assert 20 < sum(gone) < 90
 
 
+def test_runs_of_lines_travel_in_few_rows(ready):
+    texts = [" ".join(made_up_words(i, 300)) for i in range(40)]
+    numbered = table(ready, texts).selectExpr("doc_id AS __at", "text").coalesce(1)
+    packed = line_dedup._buckets(numbered, np.zeros(0, np.uint64), 3).selectExpr("count(*) AS n", "sum(size(keys)) AS entries").first()
+    assert packed.n <= 16 and packed.entries > 40 * 80
+
+
 def test_longer_lines_may_differ_in_more_words(ready):
     words = [f"{w}{i}" for i, w in enumerate(made_up_words(6, 200))]
 
