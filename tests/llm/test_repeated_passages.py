@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 
 from tripmart import session
-from tripmart.llm import repeated_passages, suffix_array
+from tripmart.llm import numbering, repeated_passages, suffix_array
 
 
 def made_up_bytes(rng: random.Random) -> bytes:
@@ -75,3 +75,28 @@ def test_order_of_null_and_repeated_keys(spark):
     found = {(r.doc_id, r.n_bytes): r.n_removed for r in repeated_passages.without_repeated_passages(docs).collect()}
     assert found == {(7, len(text)): 0, (None, len(other)): 0, (7, len(other) + 1): len(other)}
     assert repeated_passages.without_repeated_passages(docs.limit(0)).count() == 0
+
+
+def test_anchors_are_spread_over_the_whole_bitmap():
+    text = np.frombuffer(random.Random(3).randbytes(200_000), np.uint8)
+    anchors = repeated_passages.pieces_of(text, np.array([len(text)]))[2].view(np.uint64)
+    eighths = np.bincount((anchors >> np.uint64(61)).astype(np.int64), minlength=8)
+    assert eighths.min() > len(anchors) / 16
+
+
+def test_unique_keys_number_texts_without_moving_them(spark):
+    session.prepare(spark)
+    docs = spark.createDataFrame([(-5, "b"), (7, "a"), (7, "a"), (None, "c")], "doc_id bigint, text string")
+    numbered = numbering.number_texts(docs, "doc_id", "text")
+    assert {(r.doc_id, r["at"]) for r in numbered.collect()} == {(None, 0), (-5, 1), (7, 13)}
+    assert "Join" not in numbered._jdf.queryExecution().toString()
+
+
+@pytest.mark.parametrize("broadcast_rows", [500_000, 1])
+def test_texts_of_one_key_get_numbers_of_their_own(spark, monkeypatch, broadcast_rows):
+    session.prepare(spark)
+    monkeypatch.setattr(numbering, "BROADCAST_ROWS", broadcast_rows)
+    docs = spark.createDataFrame([(9, "d"), (7, "a"), (7, "b"), (7, "a"), (None, "c")], "doc_id bigint, text string")
+    for limit, rows in ((1 << 62, docs), (2, docs.filter("text <> 'b'"))):
+        found = {(r.doc_id, r.text): r["at"] for r in numbering.number_texts(rows, "doc_id", "text", limit=limit).collect()}
+        assert sorted(found.values()) == list(range(len(found))) and found[None, "c"] == 0 and found[9, "d"] == len(found) - 1

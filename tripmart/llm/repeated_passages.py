@@ -27,16 +27,16 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tripmart.llm.numbering import number_texts
 from tripmart.llm.suffix_array import later_occurrences, words_at
 from tripmart.llm.texts import prepare_texts
-from tripmart.operators.ordering import add_row_index
 from tripmart.operators.relational import broadcast_if_small
 from tripmart.session import read_table, run_folder
 
 LENGTH = 100
 ANCHOR = 16
 SPAN = LENGTH - ANCHOR + 1  # anchors to choose from in a window, and windows in a piece at most
-BITMAP_BITS = 27  # the bitmap only saves work: a bit set by another anchor costs a needless comparison
+BITMAP_BITS = 27, 29  # fewest and most; the bitmap only saves work: a bit set by another anchor costs a needless comparison
 PLACE = 1 << 10  # a run of windows as one number: its start times this, plus its length
 CROWDED = 4096  # different pieces of one anchor
 SHARD_BYTES = 2_000_000
@@ -66,7 +66,8 @@ def pieces_of(text: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarra
     backward = np.minimum.accumulate(blocks[:, ::-1], axis=1)[:, ::-1].ravel()
     anchors = (np.minimum(backward[windows], forward[windows + SPAN - 1]) & np.uint64(0xFFFFFFFF)).astype(np.int64)
     first = np.flatnonzero(np.append(True, (anchors[1:] != anchors[:-1]) | (windows[1:] != windows[:-1] + 1)))
-    return windows[first], np.diff(np.append(first, len(windows))), hashes[anchors[first]].view(np.int64)
+    # Anchors were chosen for small hashes. The product spreads them over all numbers again, as the bitmap needs it.
+    return windows[first], np.diff(np.append(first, len(windows))), (hashes[anchors[first]] * np.uint64(0x9E3779B97F4A7C15)).view(np.int64)
 
 
 def _text_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
@@ -82,17 +83,17 @@ def _text_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Record
                 yield part, np.frombuffer(whole, np.uint8), sizes[start:stop].astype(np.int64) - (sizes[start - 1] if start else 0)
 
 
-def _shared_anchors(docs: DataFrame) -> np.ndarray:
-    """A bitmap of the anchors that occur more than once."""
+def _shared_anchors(docs: DataFrame, bits: int) -> np.ndarray:
+    """A bitmap of the anchors that occur more than once, by the first ``bits`` bits of their hashes."""
 
     def anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, text, ends in _text_batches(batches):
             yield pa.RecordBatch.from_arrays([pa.array(pieces_of(text, ends)[2])], ["anchor"])
 
     shared = docs.select("text").mapInArrow(anchors, "anchor long").groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).filter("n > 1")
-    bit = F.shiftrightunsigned("anchor", 64 - BITMAP_BITS)
-    words = shared.groupBy(F.shiftright(bit, 6).alias("word")).agg(F.expr(f"bit_or(shiftleft(1L, CAST(shiftrightunsigned(anchor, {64 - BITMAP_BITS}) & 63 AS INT)))").alias("bits")).toArrow()
-    bitmap = np.zeros(1 << (BITMAP_BITS - 6), dtype=np.int64)
+    bit = F.shiftrightunsigned("anchor", 64 - bits)
+    words = shared.groupBy(F.shiftright(bit, 6).alias("word")).agg(F.expr(f"bit_or(shiftleft(1L, CAST(shiftrightunsigned(anchor, {64 - bits}) & 63 AS INT)))").alias("bits")).toArrow()
+    bitmap = np.zeros(1 << (bits - 6), dtype=np.int64)
     bitmap[words["word"].to_numpy()] = words["bits"].to_numpy()
     return bitmap
 
@@ -104,12 +105,14 @@ def _store(df: DataFrame, path: str) -> DataFrame:
 
 def _shared_pieces(docs: DataFrame) -> DataFrame:
     """Pieces whose anchor may occur more than once: ``at`` (the document), ``start``, ``n`` windows, ``anchor``, ``piece`` (a hash), ``again`` (in the same document)."""
-    bitmap = docs.sparkSession.sparkContext.broadcast(_shared_anchors(docs))
+    chars = docs.agg(F.sum(F.length("text"))).first()[0] or 0
+    used = min(max(BITMAP_BITS[0], (chars // 16).bit_length()), BITMAP_BITS[1])
+    bitmap = docs.sparkSession.sparkContext.broadcast(_shared_anchors(docs, used))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, text, ends in _text_batches(batches):
             windows, counts, anchors = pieces_of(text, ends)
-            bits = anchors.view(np.uint64) >> np.uint64(64 - BITMAP_BITS)
+            bits = anchors.view(np.uint64) >> np.uint64(64 - used)
             shared = np.flatnonzero(bitmap.value[(bits >> np.uint64(6)).astype(np.int64)] >> (bits & np.uint64(63)).astype(np.int64) & 1)
             windows, counts, anchors = windows[shared], counts[shared], anchors[shared]
             whole = text.tobytes()
@@ -223,6 +226,17 @@ def repeated_windows(docs: DataFrame, folder: str) -> DataFrame:
     return judged.filter("repeated").select("at", "start", "n").union(few).union(many)
 
 
+def _with_lists(numbered: DataFrame, lists: DataFrame) -> DataFrame:
+    """All texts, with the ``places`` listed for some. Only those are moved, told apart by one bit for each text."""
+    bits = lists.groupBy(F.shiftright("at", 6).alias("__block")).agg(F.expr("bit_or(shiftleft(1L, CAST(at & 63 AS INT)))").alias("__bits")).checkpoint()
+    if bits.count() > BROADCAST_ROWS:
+        return numbered.join(lists, "at", "left")
+    marked = numbered.join(F.broadcast(bits), F.shiftright("at", 6) == F.col("__block"), "left")
+    listed = F.expr("coalesce(shiftrightunsigned(__bits, CAST(at & 63 AS INT)) & 1, 0) = 1")
+    others = marked.filter(~listed).withColumn("places", F.lit(None).cast(lists.schema["places"].dataType))
+    return marked.filter(listed).join(lists, "at").unionByName(others)
+
+
 def without_repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """Per row: its key, ``kept`` (the bytes left), ``n_bytes``, ``n_removed`` and ``n_spans`` (runs of removed bytes).
 
@@ -233,15 +247,12 @@ def without_repeated_passages(docs: DataFrame, key: str = "doc_id", text: str =
     text, and rows that repeat both count as one and all keep the same bytes.
     """
     spark = docs.sparkSession
-    marked = docs.select(F.col(key).alias("__key"), F.coalesce(text, F.lit("")).alias("text")).withColumn("__mark", F.xxhash64("text"))
-    numbers = add_row_index(marked.select("__key", "__mark").distinct(), [F.col("__key"), F.col("__mark")], "at").toDF("at", "__number_key", "__number_mark").checkpoint()
-    on = F.col("__key").eqNullSafe(F.col("__number_key")) & (F.col("__mark") == F.col("__number_mark"))
-    numbered = marked.join(broadcast_if_small(numbers, BROADCAST_ROWS), on).select("at", "__key", "text")
+    whole = docs.select(F.col(key).alias("__key"), F.coalesce(text, F.lit("")).alias("text"))
+    numbered = number_texts(whole, "__key", "text")
     repeated = repeated_windows(numbered.select("at", "text"), run_folder(spark, "repeated-passages"))
     # A place is one number; rows are brought together before they are listed, as one task rarely has several of a document.
     places = repeated.select("at", (F.col("start") * PLACE + F.col("n")).alias("place")).repartition("at")
-    lists = places.groupBy("at").agg(F.collect_list("place").alias("places"))
-    joined = numbered.join(lists, "at", "left").select("__key", "places", "text")
+    joined = _with_lists(numbered, places.groupBy("at").agg(F.collect_list("place").alias("places")).checkpoint()).select("__key", "places", "text")
     kind = joined.schema["__key"].dataType.simpleString()
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
