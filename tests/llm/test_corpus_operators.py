@@ -7,6 +7,7 @@ import hashlib
 import os
 import random
 import re
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -292,6 +293,16 @@ def test_words_are_encoded_again_only_when_long_unseen():
     assert asked.count(" often") == asked.count("a") == 1
 
 
+def test_words_of_many_texts_need_little_memory_at_once():
+    texts = ["several words in a line\n" * 4_000] * 40
+    tracemalloc.start()
+    rows, numbers, sizes, _ = line_dedup.line_words(texts)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert len(rows) == 160_000 and (rows == np.repeat(np.arange(40), 4_000)).all() and (sizes == 5).all() and numbers.max() == 3_999
+    assert peak < 20 * sum(map(len, texts))
+
+
 def test_words_and_lines_are_found_in_texts_of_any_kind():
     # Made-up texts: missing, empty, blank, with unusual white space and with characters beyond 16 bits.
     texts = [None, "", " \n\t\n", "one　two\x1cone \r\n\n two", "\U0001F600 x\nx \U0001F600", "one", "word " * 30_000]
