@@ -19,6 +19,16 @@ def test_every_stage_hands_on_documents(spark, sf0001):
     assert sizes == sorted(sizes, reverse=True) and sizes[-1] == sizes[-2] > 0.5 * sizes[0]
 
 
+def test_texts_are_rewritten_once(spark, capsys):
+    prepared = session.prepare(spark)
+    docs = prepared.createDataFrame([(1, "one line\nanother line"), (2, "one line"), (3, "one line\na third")], "doc_id long, text string")
+    cleaned = corpus_pipeline.drop_repeated_lines(prepared, docs, "")
+    capsys.readouterr()
+    cleaned.explain()
+    assert capsys.readouterr().out.count("ArrowEvalPython") == 1
+    assert sorted(map(tuple, cleaned.collect())) == [(1, "one line\nanother line"), (3, "a third")]
+
+
 def test_near_duplicates_with_repeated_and_missing_ids(spark):
     """Made-up texts: copies under other ids, one id with two texts, repeated rows and rows without id or text."""
     prepared = session.prepare(spark)
