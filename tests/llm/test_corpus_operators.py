@@ -187,6 +187,15 @@ def test_runs_of_lines_travel_in_few_rows(ready):
     assert packed.n <= 16 and packed.entries > 40 * 80
 
 
+def test_unlike_lines_with_one_passage_do_not_meet():
+    lines = [[*made_up_words(i, 40), "the", "same", "end"] for i in range(300)]
+    lines += [[*lines[7][:-4], "new", "the", "same", "end"]]
+    _, _, sizes, hashes = line_dedup.line_words([" ".join(line) for line in lines])
+    signs, odds = line_dedup.outlines(sizes, hashes)
+    at, earlier, run, _, _ = line_dedup.meet_in_bucket(0, 8, np.zeros(301, np.int32), signs, odds, np.arange(301))
+    assert (300, 7) in set(zip(at.tolist(), earlier.tolist())) and len(at) < 10 and (run == -1).all()
+
+
 def test_longer_lines_may_differ_in_more_words(ready):
     words = [f"{w}{i}" for i, w in enumerate(made_up_words(6, 200))]
 
