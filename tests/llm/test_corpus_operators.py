@@ -196,6 +196,31 @@ def test_unlike_lines_with_one_passage_do_not_meet():
     assert (300, 7) in set(zip(at.tolist(), earlier.tolist())) and len(at) < 10 and (run == -1).all()
 
 
+def test_runs_around_one_word_share_a_bucket(ready):
+    texts = [" ".join(made_up_words(i, 300)) for i in range(40)]
+    numbered = table(ready, texts).selectExpr("doc_id AS __at", "text").coalesce(1)
+    packed = line_dedup._buckets(numbered, np.zeros(0, np.uint64), 10).filter("bucket BETWEEN 0 AND 1023")
+    places = packed.selectExpr("sum(size(places)) AS entries", "sum(size(array_distinct(places))) AS lines").first()
+    assert places.lines < 0.6 * places.entries
+
+
+def test_a_line_of_a_crowd_meets_the_one_most_like_it():
+    words = made_up_words(3, 100)
+    lines = [[*words[:60], *made_up_words(100 + i, 6), *words[66:]] for i in range(40)]
+    lines.append([*lines[23][:-1], "new"])
+    _, _, sizes, hashes = line_dedup.line_words([" ".join(line) for line in lines])
+    at, earlier, run, _, _ = line_dedup.meet_in_bucket(0, 8, np.zeros(41, np.int32), *line_dedup.outlines(sizes, hashes), np.arange(41))
+    assert earlier[(at == 40) & (earlier >= 0)].tolist() == [23] and 40 in at[run >= 0]
+
+
+def test_long_outlines_tell_long_lines_apart():
+    lines = [made_up_words(i, 600) for i in (1, 2)]
+    found = line_dedup.long_outlines([" ".join(line) for line in (*lines, [*lines[0][:-1], "new"])])
+    assert found[:, 0].tolist() == [600] * 3
+    other, changed = (int(np.bitwise_count((found[0, 1:] ^ found[i, 1:]).view(np.uint64)).sum()) for i in (1, 2))
+    assert other > 2 * 60 and changed <= 2
+
+
 def test_longer_lines_may_differ_in_more_words(ready):
     words = [f"{w}{i}" for i, w in enumerate(made_up_words(6, 200))]
 
